@@ -25,11 +25,15 @@ DECIMAL_PATTERN = r"^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+) *$"
 
 
 def parse_date(text: Column | str) -> Column:
-    """Date written `yyyy-MM-dd`, else `M/d/yyyy`; NULL for other text or impossible dates."""
+    """Date written `yyyy-MM-dd`, else `M/d/yyyy`; NULL for other text or impossible dates.
+
+    Year 0000 is not a calendar year and gives NULL.
+    """
     text = as_column(text)
     iso = F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
     us = F.when(text.rlike(US_DATE_PATTERN), F.try_to_date(text, "M/d/yyyy"))
-    return F.coalesce(iso, us)
+    date = F.coalesce(iso, us)
+    return F.when(F.year(date) >= 1, date)
 
 
 def parse_time(text: Column | str) -> Column:

@@ -13,8 +13,8 @@ WITH cells AS (
   SELECT *,
          CASE column_name
            WHEN 'stop_date' THEN
-             (regexp_full_match(raw_value, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(raw_value, '%Y-%m-%d') IS NOT NULL)
-             OR (regexp_full_match(raw_value, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') AND try_strptime(raw_value, '%m/%d/%Y') IS NOT NULL)
+             (regexp_full_match(raw_value, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND substr(raw_value, 1, 4) <> '0000' AND try_strptime(raw_value, '%Y-%m-%d') IS NOT NULL)
+             OR (regexp_full_match(raw_value, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') AND right(raw_value, 4) <> '0000' AND try_strptime(raw_value, '%m/%d/%Y') IS NOT NULL)
            WHEN 'stop_time' THEN
              regexp_full_match(raw_value, '[0-9]{1,2}:[0-5][0-9](:[0-5][0-9])?')
              AND TRY_CAST(split_part(raw_value, ':', 1) AS INTEGER) <= 23

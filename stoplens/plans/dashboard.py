@@ -1,31 +1,93 @@
-"""Refreshing the dashboard: headline metrics, both charts' data and all twenty reports."""
+"""Refreshing the dashboard: headline metrics, both charts' data and all twenty reports.
+
+The ledger is read once. One grouping-sets aggregation computes, in a single
+scan, the per-group measures for every grouping the outputs need (the grand
+total, per violation, per country and gender, per plate, and so on). Spark
+expands each row once per grouping and aggregates partially before the
+shuffle, so even a plate or country holding a large share of all stops is
+reduced per task. The aggregate is checkpointed to the shared checkpoint
+folder, which fixes the snapshot every output is finished from and cuts the
+lineage back to the ledger; each output then reads only that small result.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stoplens.plans.reports import EXTRA_SPECS, SPECS, GroupedReport, dimension, measure_input, summed_measure
+
+# Everything the dashboard publishes besides the metrics row, in display order.
+PUBLISHED = ["violation_counts", "gender_counts", *SPECS]
+
+
+def dashboard_specs() -> dict[str, GroupedReport]:
+    """The grouped reports behind every dashboard output, the metrics row included."""
+    specs = {name: EXTRA_SPECS[name] for name in ("violation_counts", "gender_counts", "dashboard_metrics")}
+    specs.update(SPECS)
+    return specs
+
+
+def _unique(items) -> list:
+    seen: dict = {}
+    for item in items:
+        seen.setdefault(item, None)
+    return list(seen)
+
 
-from stoplens.plans.metrics import dashboard_metrics, gender_counts, violation_counts
-from stoplens.plans.reports import REPORTS
+def _grouping_id(dims: Sequence[str], keys: Sequence[str]) -> int:
+    """Spark's grouping id of a grouping set: one bit per dimension left out, first dimension highest."""
+    return sum(1 << (len(dims) - 1 - i) for i, d in enumerate(dims) if d not in keys)
 
 
-def dashboard_outputs(snapshot: DataFrame) -> dict[str, DataFrame]:
-    """Every published output, each computed from the same ledger snapshot."""
-    outputs = {
-        "violation_counts": violation_counts(snapshot),
-        "gender_counts": gender_counts(snapshot),
-    }
-    outputs.update({name: report(snapshot) for name, report in REPORTS.items()})
+def grouped_measures(stops: DataFrame, specs: dict[str, GroupedReport]) -> tuple[DataFrame, list[str]]:
+    """Measures for every spec's keys in one aggregation; returns it with its dimension order.
+
+    Rows are tagged with `_set`, the grouping id of the grouping they belong to.
+    Each row's measure inputs (0/1 hits, minutes) are computed once, before
+    Spark repeats the row for every grouping, so the repeated work is only
+    hashing keys and adding small integers.
+    """
+    sets = _unique(spec.keys for spec in specs.values())
+    dims = _unique(d for keys in sets for d in keys)
+    measures = _unique(m for spec in specs.values() for m in spec.measures)
+    base = stops.select(*[dimension(d) for d in dims], *[measure_input(m) for m in measures])
+    grouped = base.groupingSets([[F.col(d) for d in keys] for keys in sets], *[F.col(d) for d in dims]).agg(
+        *[summed_measure(m) for m in measures], F.grouping_id().alias("_set")
+    )
+    return grouped, dims
+
+
+def dashboard_outputs(stops: DataFrame) -> dict[str, DataFrame]:
+    """Every dashboard output finished from one checkpointed grouping-sets aggregate of `stops`.
+
+    Needs a checkpoint folder on the session (`spark.checkpoint.dir`).
+    """
+    specs = dashboard_specs()
+    grouped, dims = grouped_measures(stops, specs)
+    snapshot = grouped.checkpoint(eager=True)
+    outputs = {}
+    for name, spec in specs.items():
+        part = snapshot.where(F.col("_set") == _grouping_id(dims, spec.keys)).select(*spec.keys, *spec.measures)
+        outputs[name] = spec.finish(part)
     return outputs
 
 
-def dashboard_refresh(spark: SparkSession, stops: DataFrame, publish_path: str) -> DataFrame:
+def dashboard_refresh(spark: SparkSession, stops: DataFrame, publish_path: str, parallelism: int = 4) -> DataFrame:
     """Publish the chart data and the twenty reports under `publish_path`, and return the metrics.
 
-    Each output is written to `<publish_path>/<name>`; the metrics row is also
-    published as `metrics`. The ledger's file listing is taken once, when
-    `stops` was created, so every output describes the same snapshot.
+    Each output is written to `<publish_path>/<name>` as one sorted file (every
+    output is an aggregate, so it is small); the metrics row is also published
+    as `metrics`. Outputs are written by `parallelism` concurrent Spark jobs.
     """
-    for name, df in dashboard_outputs(stops).items():
-        df.write.mode("overwrite").parquet(f"{publish_path}/{name}")
-    dashboard_metrics(stops).write.mode("overwrite").parquet(f"{publish_path}/metrics")
-    return spark.read.parquet(f"{publish_path}/metrics")
+    outputs = dashboard_outputs(stops)
+
+    def publish(name: str) -> None:
+        outputs[name].coalesce(1).write.mode("overwrite").parquet(f"{publish_path}/{name}")
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        list(pool.map(publish, [*PUBLISHED, "dashboard_metrics"]))
+    return spark.read.parquet(f"{publish_path}/dashboard_metrics")

@@ -17,8 +17,8 @@ WITH nulled AS (
   FROM stop_log
 ), parsed AS (
   SELECT *,
-         CASE WHEN regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(d, '%Y-%m-%d') AS DATE)
-              WHEN regexp_full_match(d, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN CAST(try_strptime(d, '%m/%d/%Y') AS DATE)
+         CASE WHEN regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND substr(d, 1, 4) <> '0000' THEN CAST(try_strptime(d, '%Y-%m-%d') AS DATE)
+              WHEN regexp_full_match(d, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') AND right(d, 4) <> '0000' THEN CAST(try_strptime(d, '%m/%d/%Y') AS DATE)
          END AS pd,
          CASE WHEN regexp_full_match(t, '[0-9]{1,2}:[0-5][0-9](:[0-5][0-9])?')
                    AND TRY_CAST(split_part(t, ':', 1) AS INTEGER) <= 23

@@ -57,9 +57,9 @@ def test_duration_minutes(spark):
 
 
 def test_parse_date(spark):
-    values = ["2020-01-05", "1/17/2023", "12/31/2021", "2021-02-30", "31/12/2020", "unknown", "2020/07/04", "20200105", "2019-02-29", None]
+    values = ["2020-01-05", "1/17/2023", "12/31/2021", "2021-02-30", "31/12/2020", "unknown", "2020/07/04", "20200105", "2019-02-29", "0000-01-01", "1/1/0000", None]
     got = one_column(spark, values, "string", parse_date)
-    assert got == [dt.date(2020, 1, 5), dt.date(2023, 1, 17), dt.date(2021, 12, 31)] + [None] * 7
+    assert got == [dt.date(2020, 1, 5), dt.date(2023, 1, 17), dt.date(2021, 12, 31)] + [None] * 9
 
 
 def test_parse_time(spark):
