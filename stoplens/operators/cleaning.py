@@ -4,8 +4,8 @@ The cleaner never drops, merges or reorders rows. Its steps, in order:
 
 1. read the required raw columns by name (extra columns are ignored);
 2. turn every missing-value token into NULL;
-3. gather column statistics in a single pass: which columns are entirely empty,
-   and the exact median of the readable ages;
+3. gather column statistics in a single aggregation (or observed during another
+   pass): which columns are entirely empty, and the exact median readable age;
 4. replace entirely empty columns by NULL (required ones are restored, not dropped);
 5. parse dates, clock times, ages and flags; fill the defaults; combine the
    timestamp; give plate-less stops a `VEH<row>` plate; number the rows.
@@ -16,9 +16,10 @@ else is a single projection that Spark runs inside the scan's stage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stoplens.functions import (
@@ -65,6 +66,18 @@ def normalize_missing(raw: DataFrame, cols: list[str] | None = None) -> DataFram
     return raw.withColumns({c: present_or_null(F.col(c).cast("string")) for c in cols})
 
 
+def _stat_aggregates(cols: list[str]) -> list[Column]:
+    return [
+        F.count(F.lit(1)).alias("_rows"),
+        F.median(decimal_value("driver_age")).alias("_median_age"),
+        *[F.count(c).alias(c) for c in cols],
+    ]
+
+
+def _stats_from(row, cols: list[str]) -> RawStats:
+    return RawStats(rows=row["_rows"], present_counts={c: row[c] for c in cols}, median_age=row["_median_age"])
+
+
 def collect_raw_stats(normalized: DataFrame, cols: list[str] | None = None) -> RawStats:
     """Present-value counts per column and the exact median readable age, in one aggregation.
 
@@ -72,16 +85,21 @@ def collect_raw_stats(normalized: DataFrame, cols: list[str] | None = None) -> R
     the age domain; only one small row comes back to the driver.
     """
     cols = RAW_REQUIRED_COLUMNS if cols is None else cols
-    row = normalized.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.median(decimal_value("driver_age")).alias("_median_age"),
-        *[F.count(c).alias(c) for c in cols],
-    ).first()
-    return RawStats(
-        rows=row["_rows"],
-        present_counts={c: row[c] for c in cols},
-        median_age=row["_median_age"],
-    )
+    return _stats_from(normalized.agg(*_stat_aggregates(cols)).first(), cols)
+
+
+def observe_raw_stats(normalized: DataFrame, cols: list[str] | None = None) -> tuple[DataFrame, Callable[[], RawStats]]:
+    """`normalized` with the raw statistics gathered as a side effect of whatever action runs on it.
+
+    Returns the observed DataFrame and a function that gives the statistics
+    once an action on it has finished. This lets another pass over the raw
+    rows (such as writing the quarantine) also produce the statistics, saving
+    a scan.
+    """
+    cols = RAW_REQUIRED_COLUMNS if cols is None else cols
+    observation = Observation("raw_stop_log_stats")
+    observed = normalized.observe(observation, *_stat_aggregates(cols))
+    return observed, lambda: _stats_from(observation.get, cols)
 
 
 def drop_empty_columns(normalized: DataFrame, stats: RawStats, restore: list[str] | None = None) -> DataFrame:
@@ -132,14 +150,22 @@ def typed_stops(normalized: DataFrame, median_age: float | None, row_number: str
     )
 
 
+def normalized_raw(raw: DataFrame, row_number: str = "source_row") -> DataFrame:
+    """The row number and required raw columns, by name, with missing-value tokens as NULL."""
+    require_columns(raw, RAW_REQUIRED_COLUMNS + [row_number])
+    return normalize_missing(raw.select(row_number, *RAW_REQUIRED_COLUMNS))
+
+
+def clean_normalized(normalized: DataFrame, stats: RawStats, row_number: str = "source_row") -> DataFrame:
+    """Typed ledger rows from normalized raw rows and their statistics."""
+    return typed_stops(drop_empty_columns(normalized, stats), stats.median_age, row_number)
+
+
 def clean_stops(raw: DataFrame, row_number: str = "source_row") -> DataFrame:
     """The whole cleaning pipeline: raw stop log in, typed ledger out, one row per raw row.
 
     `raw` must carry a 0-based `row_number` column; for a CSV without one, see
     `stoplens.sources.files.number_rows`.
     """
-    require_columns(raw, RAW_REQUIRED_COLUMNS + [row_number])
-    normalized = normalize_missing(raw.select(row_number, *RAW_REQUIRED_COLUMNS))
-    stats = collect_raw_stats(normalized)
-    restored = drop_empty_columns(normalized, stats)
-    return typed_stops(restored, stats.median_age, row_number)
+    normalized = normalized_raw(raw, row_number)
+    return clean_normalized(normalized, collect_raw_stats(normalized), row_number)

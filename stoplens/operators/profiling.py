@@ -45,7 +45,8 @@ def stop_log_rejects(raw: DataFrame, row_number: str = "source_row") -> DataFram
     """One row per (row, column) whose present value cannot be read; missing values are not rejects.
 
     A single pass: each row emits an array holding one entry per failed field,
-    which is then exploded, so the work stays in the scan's stage.
+    which is then exploded, so the work stays in the scan's stage. Works on the
+    raw log and equally on one whose missing-value tokens are already NULL.
     """
     entries = []
     for name, rejected in reject_rules().items():

@@ -274,8 +274,17 @@ def duration_choices(stops: DataFrame) -> DataFrame:
 
 
 def ledger_preview(stops: DataFrame, n: int = 5) -> DataFrame:
-    """The first `n` ledger rows in load order, all columns."""
-    return stops.orderBy("id").limit(n)
+    """The first `n` ledger rows in load order, all columns.
+
+    The cut-off id is found from the `id` column alone (a top-k over one
+    column); the rows are then fetched with an `id <=` filter that reaches the
+    Parquet scan, where row groups whose ids are all larger are skipped. Only
+    the one cut-off value passes through the Spark driver.
+    """
+    cutoff = stops.select("id").orderBy("id").limit(n).agg(F.max("id")).first()[0]
+    if cutoff is None:
+        return stops.limit(0)
+    return stops.where(F.col("id") <= cutoff).orderBy("id").limit(n)
 
 
 def ledger_null_profile(stops: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stoplens.operators.cleaning import clean_stops
+from stoplens.operators.cleaning import clean_normalized, collect_raw_stats, normalized_raw, observe_raw_stats
 from stoplens.operators.profiling import stop_log_rejects
 from stoplens.schema import LEDGER_DATABASE, LEDGER_TABLE
 from stoplens.sources.catalog import replace_ledger_table
@@ -35,9 +35,19 @@ def ingest_stop_log(
     or the imputed age; when `quarantine_path` is given they are also written
     there, apart from the ledger, so that a data owner can fix them. Rejects
     never stop the load. A rerun replaces the ledger rather than appending.
+
+    The raw log is read twice: once to gather the column statistics (which
+    columns are empty, the median age), and once to load. When a quarantine is
+    written, the statistics are observed during that write instead of in a
+    pass of their own.
     """
-    stops = clean_stops(raw, row_number)
+    normalized = normalized_raw(raw, row_number)
+    if quarantine_path is None:
+        stats = collect_raw_stats(normalized)
+    else:
+        observed, observed_stats = observe_raw_stats(normalized)
+        stop_log_rejects(observed, row_number).write.mode("overwrite").parquet(quarantine_path)
+        stats = observed_stats()
+    stops = clean_normalized(normalized, stats, row_number)
     name = replace_ledger_table(spark, stops, database, table, database_location)
-    if quarantine_path is not None:
-        stop_log_rejects(raw, row_number).write.mode("overwrite").parquet(quarantine_path)
     return IngestResult(ledger_table=name, quarantine_path=quarantine_path)

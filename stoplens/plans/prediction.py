@@ -8,10 +8,13 @@ frequent violation among the matches, ties going to the smallest value; with no
 match (or only NULL targets) it falls back to `warning` and `speeding`.
 
 The history is fitted once per run into one row per profile, so scoring any
-number of requests is a single equi-join against the fitted profiles. Spark
-picks the join strategy at run time from the measured size of the profiles
-(adaptive execution broadcasts them when they are small), and splits skewed
-request keys if one profile attracts a large share of the requests.
+number of requests is a single equi-join against the fitted profiles; the
+known durations, read from the one column they need, are a second small join.
+Spark picks each join strategy at run time from the measured size of the
+small side (adaptive execution broadcasts it when it is small, so the request
+table is never shuffled), and otherwise shuffles and splits skewed request
+keys if one profile attracts a large share of the requests. The profile table
+grows with the number of distinct profiles, not with the number of stops.
 
 The output summarises past enforcement for a profile; it is not an
 assessment of any person.
@@ -38,11 +41,7 @@ PROFILE_COLUMNS = PROFILE_KEYS + ["stops", "predicted_outcome", "predicted_viola
 
 
 def _history(stops: DataFrame) -> DataFrame:
-    """Stops aggregated per combination of the five profile columns, NULLs included.
-
-    Both the fitted profiles and the set of known durations come from this one
-    aggregate, so the ledger is scanned once per run.
-    """
+    """Stops aggregated per combination of the five profile columns, NULLs included."""
     return stops.groupBy(*PROFILE_KEYS).agg(
         F.count(F.lit(1)).alias("stops"),
         smallest_mode("stop_outcome").alias("predicted_outcome"),
@@ -177,11 +176,8 @@ def predict_stop_outcomes(requests: DataFrame, stops: DataFrame) -> DataFrame:
     Columns: request_id, is_valid, matched_stops, predicted_outcome,
     predicted_violation, summary.
     """
-    history = _history(stops)
-    profiles = _complete(history).select(*PROFILE_COLUMNS)
-    durations = history.where(F.col("stop_duration").isNotNull()).select("stop_duration").distinct()
-    checked = _with_known_duration(requests, durations).withColumn("is_valid", _validity())
-    scored = _score(checked, profiles)
+    checked = _with_known_duration(requests, known_durations(stops)).withColumn("is_valid", _validity())
+    scored = _score(checked, fit_profiles(stops))
     return scored.select(
         "request_id",
         "is_valid",
