@@ -219,6 +219,10 @@ def avg_duration_by_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.avg_duration_by_outcome(read_ledger(spark, tables_dir))
 
 
+def stops_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return breakdowns.stops_by_weekday(read_ledger(spark, tables_dir))
+
+
 def search_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return breakdowns.search_type_counts(read_ledger(spark, tables_dir))
 

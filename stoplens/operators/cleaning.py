@@ -161,11 +161,24 @@ def clean_normalized(normalized: DataFrame, stats: RawStats, row_number: str = "
     return typed_stops(drop_empty_columns(normalized, stats), stats.median_age, row_number)
 
 
-def clean_stops(raw: DataFrame, row_number: str = "source_row") -> DataFrame:
+class UnreadableValues(ValueError):
+    """Raised by a strict clean when a present raw value cannot be read."""
+
+
+def clean_stops(raw: DataFrame, row_number: str = "source_row", strict: bool = False) -> DataFrame:
     """The whole cleaning pipeline: raw stop log in, typed ledger out, one row per raw row.
 
     `raw` must carry a 0-based `row_number` column; for a CSV without one, see
-    `stoplens.sources.files.number_rows`.
+    `stoplens.sources.files.number_rows`. Unreadable dates, times, ages and
+    flags become NULL (ages are imputed); with `strict=True` any such value
+    raises `UnreadableValues` instead, naming a few of them.
     """
     normalized = normalized_raw(raw, row_number)
+    if strict:
+        from stoplens.operators.profiling import stop_log_rejects
+
+        sample = stop_log_rejects(normalized, row_number).limit(5).collect()
+        if sample:
+            shown = ", ".join(f"row {r['source_row']} {r['column_name']}={r['raw_value']!r}" for r in sample)
+            raise UnreadableValues(f"unreadable raw values, e.g. {shown}")
     return clean_normalized(normalized, collect_raw_stats(normalized), row_number)

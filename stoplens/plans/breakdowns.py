@@ -53,6 +53,16 @@ def _with_age_group(stops: DataFrame) -> DataFrame:
     return present(stops, ["driver_age"]).withColumn("age_group", age_group("driver_age"))
 
 
+def stops_by_weekday(stops: DataFrame) -> DataFrame:
+    """Stops, arrests and arrest rate per day of the week (ISO numbering, Monday is 1)."""
+    rows = present(stops, ["stop_date"]).select(
+        (F.weekday("stop_date") + F.lit(1)).alias("day_of_week"),
+        F.date_format("stop_date", "EEEE").alias("day_name"),
+        "stop_outcome",
+    )
+    return _arrest_rates(rows, ["day_of_week", "day_name"]).orderBy("day_of_week")
+
+
 def search_type_counts(stops: DataFrame) -> DataFrame:
     """Searched stops per search type; a comma-joined type is one value."""
     rows = stops.where(F.col("search_conducted") & F.col("search_type").isNotNull())

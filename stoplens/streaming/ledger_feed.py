@@ -8,8 +8,9 @@ across restarts; resent copies are removed by the streaming de-duplication.
 
 New ledger ids continue after the largest id in the base ledger and in earlier
 batches. Each batch records its largest id in a small high-water file
-(`_high_water/batch_id=<n>`), so numbering a batch reads those small files
-rather than the whole ledger. Within a batch, ids come from
+(`_high_water/batch_id=<n>`); the running query keeps the last mark in the
+driver, and only the first batch after a (re)start reads the marks, never the
+ledger itself. Within a batch, ids come from
 `monotonically_increasing_id`, which is unique without moving rows to a single
 task; ids are therefore unique and increasing by batch but not dense.
 """
@@ -51,9 +52,13 @@ def start_feed_to_ledger(
     """
     base_max = ledger.agg(F.max("id")).first()[0] or 0
     events = distinct_events(feed, resend_horizon).select("event_id", *STOP_COLUMNS)
+    last = {"batch_id": None, "max_id": None}
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        previous = _previous_high_water(spark, appended_path, batch_id)
+        if last["batch_id"] == batch_id - 1:
+            previous = last["max_id"]
+        else:
+            previous = _previous_high_water(spark, appended_path, batch_id)
         start = max(base_max, previous or 0) + 1
         rows = batch.select(
             "event_id",
@@ -63,8 +68,10 @@ def start_feed_to_ledger(
         target = f"{appended_path}/batch_id={batch_id}"
         rows.write.mode("overwrite").parquet(target)
         top = spark.read.schema("id long").parquet(target).agg(F.max("id")).first()[0]
-        mark = spark.createDataFrame([(top if top is not None else start - 1,)], "max_id long")
+        high = top if top is not None else start - 1
+        mark = spark.createDataFrame([(high,)], "max_id long")
         mark.coalesce(1).write.mode("overwrite").parquet(f"{appended_path}/{HIGH_WATER}/batch_id={batch_id}")
+        last.update(batch_id=batch_id, max_id=high)
 
     writer = events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")

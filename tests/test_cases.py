@@ -166,3 +166,19 @@ def test_repartitioning_changes_no_report(spark, small_tables):
     shuffled = stops.repartition(13)
     for name in ["yearly_stops_by_country", "violation_rate_ranks", "top_drug_vehicles", "demographics_by_country"]:
         assert rows(reports.REPORTS[name](stops)) == rows(reports.REPORTS[name](shuffled)), name
+
+
+def test_strict_clean_raises_on_unreadable_values(spark):
+    import pytest
+
+    from stoplens.operators.cleaning import UnreadableValues
+
+    cols = ["source_row"] + RAW_REQUIRED_COLUMNS
+    schema = ", ".join(f"{c} string" if c != "source_row" else "source_row long" for c in cols)
+    good = (0, "2020-01-01", "10:00", "A", "male", "30", "X", "DUI", "True", "Frisk", "Ticket", "False", "0-15 min", "P1")
+    bad = (1, "2020-02-30", "24:00", "A", "male", "30", "X", "DUI", "True", "Frisk", "Ticket", "False", "0-15 min", "P1")
+    assert clean_stops(spark.createDataFrame([good], schema), strict=True).count() == 1
+    with pytest.raises(UnreadableValues):
+        clean_stops(spark.createDataFrame([good, bad], schema), strict=True)
+    lenient = {r["id"]: r for r in clean_stops(spark.createDataFrame([good, bad], schema)).collect()}
+    assert lenient[2]["stop_date"] is None and lenient[2]["stop_time"] is None
