@@ -9,7 +9,7 @@ WITH cells AS (
   SELECT * FROM cells
   WHERE raw_value IS NOT NULL
     AND raw_value NOT IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null')
-), judged AS (
+), checked AS (
   SELECT *,
          CASE column_name
            WHEN 'stop_date' THEN
@@ -25,4 +25,4 @@ WITH cells AS (
          END AS readable
   FROM present
 )
-SELECT CAST(source_row AS BIGINT) AS source_row, column_name, raw_value FROM judged WHERE NOT readable
+SELECT CAST(source_row AS BIGINT) AS source_row, column_name, raw_value FROM checked WHERE NOT readable

@@ -126,6 +126,7 @@ def test_profile_with_only_null_targets_falls_back(spark):
 
 
 def test_summary_sentence(spark):
+    # A made-up request, not a real person or place.
     reqs = requests(
         spark,
         [
