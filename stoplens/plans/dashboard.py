@@ -5,9 +5,10 @@ scan, the per-group measures for every grouping the outputs need (the grand
 total, per violation, per country and gender, per plate, and so on). Spark
 expands each row once per grouping and aggregates partially before the
 shuffle, so even a plate or country holding a large share of all stops is
-reduced per task. The aggregate is checkpointed to the shared checkpoint
-folder, which fixes the snapshot every output is finished from and cuts the
-lineage back to the ledger; each output then reads only that small result.
+reduced per task. The aggregate is written once to the shared folder (beside
+the published outputs, or as a checkpoint), which fixes the snapshot every
+output is finished from and cuts the lineage back to the ledger; each output
+then reads only that small result.
 """
 
 from __future__ import annotations
@@ -61,14 +62,21 @@ def grouped_measures(stops: DataFrame, specs: dict[str, GroupedReport]) -> tuple
     return grouped, dims
 
 
-def dashboard_outputs(stops: DataFrame) -> dict[str, DataFrame]:
-    """Every dashboard output finished from one checkpointed grouping-sets aggregate of `stops`.
+def dashboard_outputs(stops: DataFrame, snapshot_path: str | None = None) -> dict[str, DataFrame]:
+    """Every dashboard output finished from one materialised grouping-sets aggregate of `stops`.
 
-    Needs a checkpoint folder on the session (`spark.checkpoint.dir`).
+    With `snapshot_path` the aggregate is written there as a Parquet table and
+    read back; otherwise it is checkpointed to the session's checkpoint folder
+    (`spark.checkpoint.dir`). Either way the lineage back to the ledger is cut
+    and the ledger is scanned once.
     """
     specs = dashboard_specs()
     grouped, dims = grouped_measures(stops, specs)
-    snapshot = grouped.checkpoint(eager=True)
+    if snapshot_path is None:
+        snapshot = grouped.checkpoint(eager=True)
+    else:
+        grouped.write.mode("overwrite").parquet(snapshot_path)
+        snapshot = stops.sparkSession.read.parquet(snapshot_path)
     outputs = {}
     for name, spec in specs.items():
         part = snapshot.where(F.col("_set") == _grouping_id(dims, spec.keys)).select(*spec.keys, *spec.measures)
@@ -80,10 +88,11 @@ def dashboard_refresh(spark: SparkSession, stops: DataFrame, publish_path: str,
     """Publish the chart data and the twenty reports under `publish_path`, and return the metrics.
 
     Each output is written to `<publish_path>/<name>` as one sorted file (every
-    output is an aggregate, so it is small); the metrics row is also published
-    as `metrics`. Outputs are written by `parallelism` concurrent Spark jobs.
+    output is an aggregate, so it is small); the metrics row is published as
+    `dashboard_metrics`, and the grouped counts they were all finished from as
+    `_groups`. Outputs are written by `parallelism` concurrent Spark jobs.
     """
-    outputs = dashboard_outputs(stops)
+    outputs = dashboard_outputs(stops, f"{publish_path}/_groups")
 
     def publish(name: str) -> None:
         outputs[name].coalesce(1).write.mode("overwrite").parquet(f"{publish_path}/{name}")
