@@ -65,8 +65,9 @@ def grouped_measures(stops: DataFrame, specs: dict[str, GroupedReport]) -> tuple
 def dashboard_outputs(stops: DataFrame, snapshot_path: str | None = None) -> dict[str, DataFrame]:
     """Every dashboard output finished from one materialised grouping-sets aggregate of `stops`.
 
-    With `snapshot_path` the aggregate is written there as a Parquet table and
-    read back; otherwise it is checkpointed to the session's checkpoint folder
+    With `snapshot_path` the aggregate is written there as a Parquet table
+    partitioned by grouping, so each output reads only its own grouping's
+    folder; otherwise it is checkpointed to the session's checkpoint folder
     (`spark.checkpoint.dir`). Either way the lineage back to the ledger is cut
     and the ledger is scanned once.
     """
@@ -75,8 +76,8 @@ def dashboard_outputs(stops: DataFrame, snapshot_path: str | None = None) -> dic
     if snapshot_path is None:
         snapshot = grouped.checkpoint(eager=True)
     else:
-        grouped.write.mode("overwrite").parquet(snapshot_path)
-        snapshot = stops.sparkSession.read.parquet(snapshot_path)
+        grouped.write.mode("overwrite").partitionBy("_set").parquet(snapshot_path)
+        snapshot = stops.sparkSession.read.schema(grouped.schema).parquet(snapshot_path)
     outputs = {}
     for name, spec in specs.items():
         part = snapshot.where(F.col("_set") == _grouping_id(dims, spec.keys)).select(*spec.keys, *spec.measures)
