@@ -121,3 +121,20 @@ def test_spoken_time(spark, clock, spoken):
 
 def test_spoken_date(spark):
     assert one_column(spark, [dt.date(2020, 3, 5)], "date", spoken_date) == ["March 05, 2020"]
+
+
+def test_percentage_is_exact_for_large_counts(spark):
+    import random
+    from decimal import ROUND_HALF_UP, Decimal
+
+    rng = random.Random(7)
+    pairs = []
+    for _ in range(2000):
+        d = rng.randint(1, 10**13)
+        pairs.append((rng.randint(0, d), d))
+    # Near-ties: the exact percentage ends in 5 at the third decimal.
+    pairs += [(125 * k, 100000 * k) for k in (1, 3, 7, 10**7)]
+    df = spark.createDataFrame(pairs, "n long, d long")
+    got = [r[0] for r in df.select(percentage("n", "d")).collect()]
+    want = [float((Decimal(100 * n) / Decimal(d)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)) for n, d in pairs]
+    assert got == want

@@ -33,3 +33,21 @@ def test_headline_metrics_read_three_columns_once(spark, small_tables):
     plan = physical_plan(jobs.dashboard_metrics(spark, small_tables))
     assert plan.count("FileScan parquet") == 1
     assert "ReadSchema: struct<search_conducted:boolean,stop_outcome:string,drugs_related_stop:boolean>" in plan
+
+
+def test_dashboard_aggregate_scans_the_ledger_once(spark, small_tables):
+    from stoplens.plans.dashboard import dashboard_specs, grouped_measures
+    from stoplens.sources.tables import read_ledger
+
+    grouped, _ = grouped_measures(read_ledger(spark, small_tables), dashboard_specs())
+    plan = physical_plan(grouped)
+    assert plan.count("FileScan parquet") == 1
+    assert "Expand" in plan
+
+
+def test_prediction_broadcasts_small_profiles_after_measuring_them(spark, small_tables):
+    df = jobs.predict_stop_outcomes(spark, small_tables)
+    df.write.format("noop").mode("overwrite").save()
+    final = df._jdf.queryExecution().executedPlan().toString()
+    assert final.count("BroadcastHashJoin") == 2
+    assert "SortMergeJoin" not in final
