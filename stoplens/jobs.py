@@ -349,12 +349,24 @@ def prediction_backtest(spark: SparkSession, tables_dir: str, cutoff: str = "202
 # Live feed.
 
 
+def _feed_state_dir(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    """The feed path and a state folder for job `name` on this feed's current generation."""
+    feed_path = table_path(tables_dir, STOP_FEED)
+    generation = live.feed_generation(spark, feed_path)
+    return feed_path, f"{runtime.shared_dir(spark)}/live/{name}-{generation}"
+
+
 def _run_live(spark: SparkSession, tables_dir: str, build, name: str) -> DataFrame:
-    feed = live.read_feed(spark, table_path(tables_dir, STOP_FEED))
-    result_path = runtime.fresh_dir(spark, f"{name}-result")
-    query = live.start_live_view(build(feed), result_path, runtime.fresh_dir(spark, f"{name}-checkpoint"))
+    """Bring a live view up to date with the feed and return its current result.
+
+    The checkpoint and the published result are kept per feed generation, so
+    running the job again resumes from the checkpoint (events are neither lost
+    nor counted twice) and a replaced feed starts a new checkpoint.
+    """
+    feed_path, state = _feed_state_dir(spark, tables_dir, name)
+    query = live.start_live_view(build(live.read_feed(spark, feed_path)), f"{state}/result", f"{state}/checkpoint")
     query.awaitTermination()
-    return live.read_live_view(spark, result_path)
+    return live.read_live_view(spark, f"{state}/result")
 
 
 def live_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -375,11 +387,13 @@ def live_metrics_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_to_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append every distinct feed event to the ledger's append folder; return the appended rows."""
-    feed = live.read_feed(spark, table_path(tables_dir, STOP_FEED))
-    appended = runtime.fresh_dir(spark, "ledger-appends")
+    """Append every distinct feed event to the ledger's append folder; return the appended rows.
+
+    Running it again resumes from its checkpoint, so no event is appended twice.
+    """
+    feed_path, state = _feed_state_dir(spark, tables_dir, "ledger-feed")
     query = ledger_feed.start_feed_to_ledger(
-        spark, feed, read_ledger(spark, tables_dir), appended, runtime.fresh_dir(spark, "ledger-feed-checkpoint")
+        spark, live.read_feed(spark, feed_path), read_ledger(spark, tables_dir), f"{state}/appended", f"{state}/checkpoint"
     )
     query.awaitTermination()
-    return ledger_feed.read_appended(spark, appended)
+    return ledger_feed.read_appended(spark, f"{state}/appended")

@@ -74,3 +74,24 @@ def test_feed_appends_each_event_once_across_restart(spark, small_tables, feed_p
     assert rows(out.drop("id")) == rows(expected.select(*out.drop("id").columns))
     full = ledger_feed.ledger_with_appends(spark, ledger, appended)
     assert full.count() == ledger.count() + out.count()
+
+
+def test_live_jobs_resume_instead_of_recounting(spark, small_tables):
+    from stoplens import jobs
+
+    first = rows(jobs.live_metrics(spark, small_tables))
+    again = rows(jobs.live_metrics(spark, small_tables))
+    assert first == again
+    appended = jobs.feed_to_ledger(spark, small_tables).count()
+    assert jobs.feed_to_ledger(spark, small_tables).count() == appended
+
+
+def test_replaced_feed_gets_a_new_generation(spark, small_tables, feed_parts, tmp_path):
+    folder, parts = feed_parts
+    before = live.feed_generation(spark, str(folder))
+    pq.write_table(parts[2], folder / "part-2.parquet")
+    assert live.feed_generation(spark, str(folder)) == before
+    other = tmp_path / "other"
+    other.mkdir()
+    pq.write_table(parts[2], other / "aaa.parquet")
+    assert live.feed_generation(spark, str(other)) != before
