@@ -10,6 +10,7 @@ from stoplens.operators.cleaning import clean_normalized, collect_raw_stats, nor
 from stoplens.operators.profiling import stop_log_rejects
 from stoplens.schema import LEDGER_DATABASE, LEDGER_TABLE
 from stoplens.sources.catalog import replace_ledger_table
+from stoplens.sources.files import number_rows, read_stop_csv
 
 
 @dataclass(frozen=True)
@@ -51,3 +52,21 @@ def ingest_stop_log(
     stops = clean_normalized(normalized, stats, row_number)
     name = replace_ledger_table(spark, stops, database, table, database_location)
     return IngestResult(ledger_table=name, quarantine_path=quarantine_path)
+
+
+def ingest_stop_csv(
+    spark: SparkSession,
+    path: str,
+    database: str = LEDGER_DATABASE,
+    table: str = LEDGER_TABLE,
+    database_location: str | None = None,
+    quarantine_path: str | None = None,
+    multi_line: bool = False,
+) -> IngestResult:
+    """Load CSV stop-log exports (a file or a folder of files) into the ledger table.
+
+    Columns are read by header name as text; rows are numbered in file order
+    (files by path), which gives the ledger ids and the `VEH<row>` plates.
+    """
+    raw = number_rows(read_stop_csv(spark, path, multi_line), "source_row")
+    return ingest_stop_log(spark, raw, database, table, database_location, quarantine_path, "source_row")

@@ -78,3 +78,19 @@ def test_adhoc_sql_sees_the_ledger(spark, data_root):
     stops = read_ledger(spark, f"{data_root}/sf0.001")
     got = catalog.ledger_sql(spark, stops, "SELECT count(*) AS n FROM police_logs WHERE stop_outcome = 'Arrest'")
     assert got.first()["n"] == stops.where(F.col("stop_outcome") == "Arrest").count()
+
+
+def test_csv_ingest_loads_the_golden_log(spark, tmp_path):
+    from stoplens.plans.ingest import ingest_stop_csv
+    from tests.test_golden import GOLDEN_CSV
+
+    path = tmp_path / "stops.csv"
+    path.write_text(GOLDEN_CSV)
+    result = ingest_stop_csv(
+        spark, str(path), database="csv_test", database_location=str(tmp_path / "wh"), quarantine_path=str(tmp_path / "q")
+    )
+    table = spark.table(result.ledger_table)
+    got = {r["id"]: r for r in table.collect()}
+    assert sorted(got) == list(range(1, 10))
+    assert got[3]["vehicle_number"] == "VEH2" and got[5]["driver_age"] == 27
+    assert spark.read.parquet(str(tmp_path / "q")).count() == 0
