@@ -40,11 +40,6 @@ def group_counts(df: DataFrame, keys: Sequence[str | Column], count_name: str =
     return df.groupBy(*keys).agg(*aggs)
 
 
-def with_rate(df: DataFrame, name: str, part: str, whole: str = "total_stops") -> DataFrame:
-    """Add `name` = exact rounded percentage of `part` in `whole`."""
-    return df.withColumn(name, percentage(part, whole))
-
-
 def share_within(count: str, keys: Sequence[str]) -> Column:
     """Percentage of `count` in the sum of `count` over the rows sharing `keys`.
 

@@ -183,3 +183,13 @@ def test_strict_clean_raises_on_unreadable_values(spark):
         clean_stops(spark.createDataFrame([good, bad], schema), strict=True)
     lenient = {r["id"]: r for r in clean_stops(spark.createDataFrame([good, bad], schema)).collect()}
     assert lenient[2]["stop_date"] is None and lenient[2]["stop_time"] is None
+
+
+def test_scoring_with_fitted_profiles_matches_the_one_call_path(spark, small_tables):
+    from stoplens.sources.tables import read_ledger, read_requests
+
+    stops, reqs = read_ledger(spark, small_tables), read_requests(spark, small_tables)
+    scored = prediction.predict_stops(reqs, prediction.fit_profiles(stops))
+    assert scored.columns[: len(reqs.columns)] == reqs.columns
+    cols = ["request_id", "matched_stops", "predicted_outcome", "predicted_violation"]
+    assert sorted(rows(scored.select(*cols))) == sorted(rows(prediction.predict_stop_outcomes(reqs, stops).select(*cols)))
