@@ -223,6 +223,10 @@ def stops_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
     return breakdowns.stops_by_weekday(read_ledger(spark, tables_dir))
 
 
+def duration_by_search_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return breakdowns.duration_by_search_type(read_ledger(spark, tables_dir))
+
+
 def search_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return breakdowns.search_type_counts(read_ledger(spark, tables_dir))
 

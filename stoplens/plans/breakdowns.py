@@ -170,6 +170,14 @@ def arrest_rank_by_country(stops: DataFrame) -> DataFrame:
     return out.orderBy("arrest_rate_rank", "country_name")
 
 
+def duration_by_search_type(stops: DataFrame) -> DataFrame:
+    """Mix of duration labels within each search type, among searched stops with both present."""
+    rows = stops.where(F.col("search_conducted") & F.col("search_type").isNotNull() & F.col("stop_duration").isNotNull())
+    counts = group_counts(rows, ["search_type", "stop_duration"])
+    out = counts.withColumn("percentage_within_type", share_within("total_stops", ["search_type"]))
+    return out.orderBy("search_type", F.col("total_stops").desc(), "stop_duration")
+
+
 def search_outcomes_by_type(stops: DataFrame) -> DataFrame:
     """Arrests and drug finds per search type among searched stops."""
     rows = stops.where(F.col("search_conducted") & F.col("search_type").isNotNull())
