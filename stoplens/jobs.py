@@ -125,86 +125,107 @@ def named_report(spark: SparkSession, tables_dir: str, name: str = DEFAULT_REPOR
 
 
 def top_drug_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles with the most drug-related stops (a NULL plate is one vehicle)."""
     return reports.top_drug_vehicles(read_ledger(spark, tables_dir))
 
 
 def top_searched_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles searched most often (a NULL plate is one vehicle)."""
     return reports.top_searched_vehicles(read_ledger(spark, tables_dir))
 
 
 def arrest_rate_by_age_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stops, arrests and arrest rate per age band; drivers under 16 fall in `66+`."""
     return reports.arrest_rate_by_age_group(read_ledger(spark, tables_dir))
 
 
 def gender_share_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each gender's share of a country's stops; a NULL country is one country."""
     return reports.gender_share_by_country(read_ledger(spark, tables_dir))
 
 
 def top_search_rate_race_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The race and gender pair with the highest search rate."""
     return reports.top_search_rate_race_gender(read_ledger(spark, tables_dir))
 
 
 def stops_by_time_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stops per part of the day, read from the clock time alone."""
     return reports.stops_by_time_of_day(read_ledger(spark, tables_dir))
 
 
 def avg_duration_by_violation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean minutes per violation from the duration labels' leading numbers."""
     return reports.avg_duration_by_violation(read_ledger(spark, tables_dir))
 
 
 def night_vs_day_arrest_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrest rate of night stops (21:00-04:59) against day stops."""
     return reports.night_vs_day_arrest_rate(read_ledger(spark, tables_dir))
 
 
 def violation_search_arrest_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Search and arrest rates for every violation."""
     return reports.violation_search_arrest_rates(read_ledger(spark, tables_dir))
 
 
 def young_driver_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most common violations of drivers younger than 25, with their share of those stops."""
     return reports.young_driver_violations(read_ledger(spark, tables_dir))
 
 
 def low_enforcement_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violations whose rounded search and arrest rates are both below `below` percent."""
     return reports.low_enforcement_violations(read_ledger(spark, tables_dir))
 
 
 def drug_stop_rate_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Countries with the highest share of drug-related stops."""
     return reports.drug_stop_rate_by_country(read_ledger(spark, tables_dir))
 
 
 def arrest_rate_by_country_violation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrest rate of every country and violation pair."""
     return reports.arrest_rate_by_country_violation(read_ledger(spark, tables_dir))
 
 
 def top_search_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The country with the most searched stops; a NULL country can win."""
     return reports.top_search_country(read_ledger(spark, tables_dir))
 
 
 def yearly_stops_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stops and arrests per country and year, with running totals over the years present."""
     return reports.yearly_stops_by_country(read_ledger(spark, tables_dir))
 
 
 def violations_by_age_race(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violation mix within each age band and race."""
     return reports.violations_by_age_race(read_ledger(spark, tables_dir))
 
 
 def stops_by_year_month_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stops per calendar year, month and hour of day, for stops with both a date and a time."""
     return reports.stops_by_year_month_hour(read_ledger(spark, tables_dir))
 
 
 def violation_rate_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violations ranked by unrounded search rate and by arrest rate (ties share a rank)."""
     return reports.violation_rate_ranks(read_ledger(spark, tables_dir))
 
 
 def demographics_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stops per age band, gender and race within each country, with their share of the country."""
     return reports.demographics_by_country(read_ledger(spark, tables_dir))
 
 
 def top_arrest_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violations with more than `more_than` stops and the highest arrest rate."""
     return reports.top_arrest_violations(read_ledger(spark, tables_dir))
 
 
 def top_arrest_violations_unlimited(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every violation with more than `more_than` stops and its arrest rate, with no cut."""
     return reports.top_arrest_violations_unlimited(read_ledger(spark, tables_dir))
 
 
@@ -212,122 +233,152 @@ def top_arrest_violations_unlimited(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def search_rate_by_race_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stops, searches and search rate for every race and gender pair."""
     return reports.search_rate_by_race_gender(read_ledger(spark, tables_dir))
 
 
 def avg_duration_by_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean minutes per stop outcome, read like `avg_duration_by_violation`."""
     return reports.avg_duration_by_outcome(read_ledger(spark, tables_dir))
 
 
 def stops_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stops, arrests and arrest rate per day of the week (ISO numbering, Monday is 1)."""
     return breakdowns.stops_by_weekday(read_ledger(spark, tables_dir))
 
 
 def duration_by_search_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mix of duration labels within each search type, among searched stops with both present."""
     return breakdowns.duration_by_search_type(read_ledger(spark, tables_dir))
 
 
 def search_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Searched stops per search type; a comma-joined type is one value."""
     return breakdowns.search_type_counts(read_ledger(spark, tables_dir))
 
 
 def outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stops per non-null outcome, largest first."""
     return breakdowns.outcome_counts(read_ledger(spark, tables_dir))
 
 
 def duration_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stops per non-null duration label, largest first."""
     return breakdowns.duration_counts(read_ledger(spark, tables_dir))
 
 
 def age_group_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stops per age band."""
     return breakdowns.age_group_counts(read_ledger(spark, tables_dir))
 
 
 def arrest_rate_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stops, arrests and arrest rate per hour of the day."""
     return breakdowns.arrest_rate_by_hour(read_ledger(spark, tables_dir))
 
 
 def arrest_rate_by_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stops, arrests and arrest rate per driver gender."""
     return breakdowns.arrest_rate_by_gender(read_ledger(spark, tables_dir))
 
 
 def arrest_rate_by_race(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stops, arrests and arrest rate per driver race."""
     return breakdowns.arrest_rate_by_race(read_ledger(spark, tables_dir))
 
 
 def search_rate_by_age_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stops, searches and search rate per age band."""
     return breakdowns.search_rate_by_age_group(read_ledger(spark, tables_dir))
 
 
 def drug_rate_by_age_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of drug-related stops per age band."""
     return breakdowns.drug_rate_by_age_group(read_ledger(spark, tables_dir))
 
 
 def drug_rate_by_violation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of drug-related stops per violation."""
     return breakdowns.drug_rate_by_violation(read_ledger(spark, tables_dir))
 
 
 def search_rate_by_country_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Search rate per country and calendar year."""
     return breakdowns.search_rate_by_country_year(read_ledger(spark, tables_dir))
 
 
 def monthly_stops_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stops per country and month, with the country's running total over the months."""
     return breakdowns.monthly_stops_by_country(read_ledger(spark, tables_dir))
 
 
 def outcome_share_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mix of outcomes within each country; `Arrest` and `ARREST` are separate outcomes."""
     return breakdowns.outcome_share_by_country(read_ledger(spark, tables_dir))
 
 
 def violation_share_by_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violation mix within each driver gender."""
     return breakdowns.violation_share_by_gender(read_ledger(spark, tables_dir))
 
 
 def time_of_day_by_violation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When in the day each violation is recorded, as shares of the violation's stops."""
     return breakdowns.time_of_day_by_violation(read_ledger(spark, tables_dir))
 
 
 def arrest_rank_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Countries ranked by unrounded arrest rate; equal rates share a rank."""
     return breakdowns.arrest_rank_by_country(read_ledger(spark, tables_dir))
 
 
 def search_outcomes_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrests and drug finds per search type among searched stops."""
     return breakdowns.search_outcomes_by_type(read_ledger(spark, tables_dir))
 
 
 def arrest_outcome_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every outcome text mentioning arrest, its stops, and whether the reports count it."""
     return breakdowns.arrest_outcome_variants(read_ledger(spark, tables_dir))
 
 
 def repeat_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plates stopped at least `min_stops` times, with their first and last stop dates."""
     return breakdowns.repeat_vehicles(read_ledger(spark, tables_dir))
 
 
 def vehicle_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per plate: stops, arrests, searches and drug-related stops."""
     return breakdowns.vehicle_history(read_ledger(spark, tables_dir))
 
 
 def median_driver_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact median driver age over the ledger and the number of ages counted."""
     return breakdowns.median_driver_age(read_ledger(spark, tables_dir))
 
 
 def approx_median_driver_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median driver age, an age from the data within 1/accuracy of n in rank."""
     return breakdowns.approx_median_driver_age(read_ledger(spark, tables_dir))
 
 
 def median_age_by_violation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact median driver age per violation (mean of the middle pair for even counts)."""
     return breakdowns.median_age_by_violation(read_ledger(spark, tables_dir))
 
 
 def most_common_violation_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most frequent violation per country, ties to the smallest, with its stops."""
     return breakdowns.most_common_violation_by_country(read_ledger(spark, tables_dir))
 
 
 def most_common_outcome_by_violation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most frequent outcome per violation, ties to the smallest, with its stops."""
     return breakdowns.most_common_outcome_by_violation(read_ledger(spark, tables_dir))
 
 
 def duration_choices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct non-null duration labels in order of first appearance (smallest id)."""
     return breakdowns.duration_choices(read_ledger(spark, tables_dir))
 
 
@@ -335,18 +386,22 @@ def duration_choices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """`request_id` and `is_valid` for every request; invalid requests are flagged, not dropped."""
     return prediction.validate_requests(read_requests(spark, tables_dir), read_ledger(spark, tables_dir))
 
 
 def outcome_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per profile present in the history: its stops and most frequent outcome and violation."""
     return prediction.fit_profiles(read_ledger(spark, tables_dir))
 
 
 def predict_stop_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate, score and describe every request against the ledger, fitted once."""
     return prediction.predict_stop_outcomes(read_requests(spark, tables_dir), read_ledger(spark, tables_dir))
 
 
 def prediction_backtest(spark: SparkSession, tables_dir: str, cutoff: str = "2024-01-01") -> DataFrame:
+    """Accuracy of the predictor fitted on stops dated before `cutoff` on the stops from `cutoff` on."""
     return prediction.prediction_backtest(read_ledger(spark, tables_dir), cutoff)
 
 
@@ -379,14 +434,17 @@ def live_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def live_violation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stops per violation over the whole feed, kept by a streaming query."""
     return _run_live(spark, tables_dir, live.live_violation_counts, "live-violations")
 
 
 def live_gender_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stops per driver gender over the whole feed, kept by a streaming query."""
     return _run_live(spark, tables_dir, live.live_gender_counts, "live-genders")
 
 
 def live_metrics_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline counts per country over the whole feed, kept by a streaming query."""
     return _run_live(spark, tables_dir, live.live_metrics_by_country, "live-countries")
 
 
