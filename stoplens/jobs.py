@@ -347,6 +347,11 @@ def repeat_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return breakdowns.repeat_vehicles(read_ledger(spark, tables_dir))
 
 
+def repeat_vehicle_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How outcomes of later stops of repeatedly stopped plates differ from their first stops."""
+    return breakdowns.repeat_vehicle_outcomes(read_ledger(spark, tables_dir))
+
+
 def vehicle_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per plate: stops, arrests, searches and drug-related stops."""
     return breakdowns.vehicle_history(read_ledger(spark, tables_dir))

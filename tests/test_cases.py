@@ -193,3 +193,26 @@ def test_scoring_with_fitted_profiles_matches_the_one_call_path(spark, small_tab
     assert scored.columns[: len(reqs.columns)] == reqs.columns
     cols = ["request_id", "matched_stops", "predicted_outcome", "predicted_violation"]
     assert sorted(rows(scored.select(*cols))) == sorted(rows(prediction.predict_stop_outcomes(reqs, stops).select(*cols)))
+
+
+def test_repeat_vehicle_outcomes_compare_first_and_later_stops(spark):
+    stops = ledger(
+        spark,
+        [
+            {"vehicle_number": "A", "stop_outcome": "Arrest"},
+            {"vehicle_number": "A", "stop_outcome": "Ticket"},
+            {"vehicle_number": "B", "stop_outcome": None},
+            {"vehicle_number": "A", "stop_outcome": "Ticket"},
+            {"vehicle_number": "B", "stop_outcome": "Warning"},
+            {"vehicle_number": "C", "stop_outcome": "Warning"},
+            {"vehicle_number": None, "stop_outcome": "Arrest"},
+            {"vehicle_number": None, "stop_outcome": "Arrest"},
+        ],
+    )
+    got = {r[0]: tuple(r[1:]) for r in rows(breakdowns.repeat_vehicle_outcomes(stops))}
+    assert got == {
+        "Ticket": (0, 2, 0.0, 66.67),
+        "Warning": (0, 1, 0.0, 33.33),
+        "Arrest": (1, 0, 50.0, 0.0),
+        None: (1, 0, 50.0, 0.0),
+    }
