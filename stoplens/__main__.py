@@ -33,7 +33,12 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     if args.list:
-        print("\n".join(_job_names()))
+        from stoplens import jobs
+
+        width = max(len(name) for name in _job_names())
+        for name in _job_names():
+            summary = (getattr(jobs, name).__doc__ or "").strip().splitlines()
+            print(f"{name:<{width}}  {summary[0] if summary else ''}")
         return 0
     if not args.job or not args.tables_dir:
         parser.error("give a job name and a tables folder, or --list")
