@@ -252,6 +252,16 @@ def duration_by_search_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     return breakdowns.duration_by_search_type(read_ledger(spark, tables_dir))
 
 
+def search_hit_rate_by_race(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per driver race, searches and the share of them that found drugs (the search hit rate)."""
+    return breakdowns.search_hit_rate_by_race(read_ledger(spark, tables_dir))
+
+
+def violation_trend_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stops per violation and calendar year, with the previous calendar year's stops and the change."""
+    return breakdowns.violation_trend_by_year(read_ledger(spark, tables_dir))
+
+
 def search_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Searched stops per search type; a comma-joined type is one value."""
     return breakdowns.search_type_counts(read_ledger(spark, tables_dir))

@@ -7,7 +7,7 @@ and ties broken by the group keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stoplens.functions import (
@@ -63,6 +63,31 @@ def stops_by_weekday(stops: DataFrame) -> DataFrame:
     return _arrest_rates(rows, ["day_of_week", "day_name"]).orderBy("day_of_week")
 
 
+def search_hit_rate_by_race(stops: DataFrame) -> DataFrame:
+    """Per driver race, searches and the share of them that found drugs (the search hit rate)."""
+    rows = present(stops, ["driver_race"]).where(F.col("search_conducted"))
+    counts = group_counts(rows, ["driver_race"], "total_searches", drug_finds=F.col("drugs_related_stop"))
+    out = counts.withColumn("hit_rate_percentage", percentage("drug_finds", "total_searches"))
+    return out.orderBy(*sort_keys([F.col("hit_rate_percentage").desc()], ["driver_race"]))
+
+
+def violation_trend_by_year(stops: DataFrame) -> DataFrame:
+    """Stops per violation and calendar year, with the previous calendar year's stops and the change.
+
+    previous_year_stops is NULL when the violation has no stops in the year
+    before; the window runs over the per-(violation, year) counts only.
+    """
+    rows = present(stops, ["violation", "stop_date"]).withColumn("stop_year", F.year("stop_date"))
+    counts = group_counts(rows, ["violation", "stop_year"])
+    by_year = Window.partitionBy("violation").orderBy("stop_year")
+    prior_year = F.lag("stop_year").over(by_year)
+    prior_stops = F.lag("total_stops").over(by_year)
+    previous = F.when(prior_year == F.col("stop_year") - 1, prior_stops)
+    out = counts.select("violation", "stop_year", "total_stops", previous.alias("previous_year_stops"))
+    out = out.withColumn("change", F.col("total_stops") - F.col("previous_year_stops"))
+    return out.orderBy("violation", "stop_year")
+
+
 def search_type_counts(stops: DataFrame) -> DataFrame:
     """Searched stops per search type; a comma-joined type is one value."""
     rows = stops.where(F.col("search_conducted") & F.col("search_type").isNotNull())
