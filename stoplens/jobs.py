@@ -267,6 +267,11 @@ def country_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return breakdowns.country_name_variants(read_ledger(spark, tables_dir))
 
 
+def violation_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violation spellings that differ only by case or outer spaces, with the stops under each."""
+    return breakdowns.violation_name_variants(read_ledger(spark, tables_dir))
+
+
 def search_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Searched stops per search type; a comma-joined type is one value."""
     return breakdowns.search_type_counts(read_ledger(spark, tables_dir))

@@ -88,20 +88,30 @@ def violation_trend_by_year(stops: DataFrame) -> DataFrame:
     return out.orderBy("violation", "stop_year")
 
 
-def country_name_variants(stops: DataFrame) -> DataFrame:
-    """Country spellings that differ only by case or outer spaces, with the stops under each.
+def spelling_variants(stops: DataFrame, col: str) -> DataFrame:
+    """Values of `col` that differ only by case or outer spaces, with the stops under each.
 
-    Spellings are grouped by their lower-cased, space-trimmed form; only forms
+    Values are grouped by their lower-cased, space-trimmed form; only forms
     with at least two spellings are listed. Works on the per-spelling counts,
     so the window sees one row per distinct spelling.
     """
-    spellings = present(stops, ["country_name"]).groupBy("country_name").agg(F.count(F.lit(1)).alias("stops"))
-    spellings = spellings.withColumn("canonical_name", F.lower(F.trim("country_name")))
+    spellings = present(stops, [col]).groupBy(col).agg(F.count(F.lit(1)).alias("stops"))
+    spellings = spellings.withColumn("canonical_name", F.lower(F.trim(col)))
     counted = spellings.withColumn("spellings", F.count(F.lit(1)).over(Window.partitionBy("canonical_name")))
     out = counted.where(F.col("spellings") >= 2).select(
-        "canonical_name", "country_name", "stops", F.col("spellings").cast("long").alias("spellings")
+        "canonical_name", col, "stops", F.col("spellings").cast("long").alias("spellings")
     )
-    return out.orderBy("canonical_name", F.col("stops").desc(), "country_name")
+    return out.orderBy("canonical_name", F.col("stops").desc(), col)
+
+
+def country_name_variants(stops: DataFrame) -> DataFrame:
+    """Country spellings that differ only by case or outer spaces, with the stops under each."""
+    return spelling_variants(stops, "country_name")
+
+
+def violation_name_variants(stops: DataFrame) -> DataFrame:
+    """Violation spellings that differ only by case or outer spaces, with the stops under each."""
+    return spelling_variants(stops, "violation")
 
 
 def search_type_counts(stops: DataFrame) -> DataFrame:

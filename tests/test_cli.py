@@ -8,7 +8,7 @@ from stoplens.__main__ import _job_names, main
 def test_lists_every_job():
     names = _job_names()
     assert "yearly_stops_by_country" in names and "live_metrics" in names
-    assert len(names) == 78
+    assert len(names) == 79
 
 
 def test_writes_a_job_result(spark, data_root, tmp_path):
