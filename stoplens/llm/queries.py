@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from stoplens.llm import simhash
+from stoplens.llm import packing, simhash
 from stoplens.sources.tables import read_table
 
 
+def tokenizer_file(name: str) -> str:
+    """A tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and the group of near copies it belongs to."""
     return simhash.near_duplicates(read_table(spark, tables_dir, "documents"), size=3, distance=3)
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document placed into training sequences of 1024 tokens."""
+    return packing.pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
