@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
-from stoplens.llm import packing, simhash
+from stoplens.llm import language, packing, simhash, wordpiece
 from stoplens.sources.tables import read_table
 
 
@@ -23,3 +25,19 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document placed into training sequences of 1024 tokens."""
     return packing.pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words and word pieces of every document, under a 32,000-piece vocabulary."""
+    model = SentencePieceProcessor(model_file=tokenizer_file("piece_bpe_32k.model"))
+    ids = [i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
+    starts, inner = wordpiece.marked_vocabulary(model.id_to_piece(ids))
+    return wordpiece.token_counts(read_table(spark, tables_dir, "documents"), starts, inner)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from two thirds of the labelled ones."""
+    documents = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    found = language.identify(documents, language.train(documents.filter(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
