@@ -6,7 +6,7 @@ packed by a grouping genetic algorithm on several islands: a child takes whole
 well-filled sequences from one parent, loses the other parent's sequences that
 hold the same pieces, and puts the displaced pieces where they fit best. Between
 rounds each island hands its best packing to the next one. A shard is finished
-once its packing reaches the lower bound. The loosest sequences of all shards are
+once its packing reaches the lower bound or a round saves no sequence. The loosest sequences of all shards are
 then packed together again, until one shard holds them.
 """
 
@@ -154,15 +154,17 @@ def _evolved(islands: DataFrame, capacity: int, turn: int) -> DataFrame:
             for row in batch.itertuples():
                 lengths = [int(x) for x in row.lengths]
                 packer = Packer(lengths, capacity, hash((row.shard, row.island, turn)))
-                best = packer.evolve(_grouped(row.own) + _grouped(row.handed))
+                given = _grouped(row.own) + _grouped(row.handed)
+                best = packer.evolve(given)
                 numbers = np.empty(len(lengths), np.int32)
                 for number, group in enumerate(best):
                     numbers[group] = number
-                found.append((row.shard, row.island, row.lengths, numbers, len(best), packer.bound))
-            yield pd.DataFrame(found, columns=["shard", "island", "lengths", "own", "sequences", "bound"])
+                before = min(map(len, given), default=len(lengths) + 1)
+                found.append((row.shard, row.island, row.lengths, numbers, len(best), packer.bound, before))
+            yield pd.DataFrame(found, columns=["shard", "island", "lengths", "own", "sequences", "bound", "before"])
 
     return islands.repartition(4 * shuffle_partitions(islands.sparkSession), "shard", "island").mapInPandas(
-        evolve, "shard int, island int, lengths array<long>, own array<int>, sequences int, bound int"
+        evolve, "shard int, island int, lengths array<long>, own array<int>, sequences int, bound int, before int"
     )
 
 
@@ -182,10 +184,13 @@ def _pack_shards(pieces: DataFrame, capacity: int) -> DataFrame:
     done = None
     for turn in range(ROUNDS):
         state = saved(_evolved(islands, capacity, turn), "packing-islands")
-        best = state.groupBy("shard").agg(F.min_by("own", F.struct("sequences", "island")).alias("own"), F.min("sequences").alias("sequences"), F.min("bound").alias("bound"))
-        finished = best.filter("sequences <= bound") if turn < ROUNDS - 1 else best
+        best = state.groupBy("shard").agg(
+            F.min_by("own", F.struct("sequences", "island")).alias("own"),
+            F.expr("min(sequences) <= min(bound) OR min(sequences) >= min(before)").alias("final"),
+        )
+        finished = best.filter("final") if turn < ROUNDS - 1 else best
         done = finished.select("shard", "own") if done is None else done.unionByName(finished.select("shard", "own"))
-        open_shards = best.filter("sequences > bound").select("shard")
+        open_shards = best.filter("NOT final").select("shard")
         if turn == ROUNDS - 1 or open_shards.isEmpty():
             break
         neighbour = state.select("shard", F.expr(f"int(pmod(island + 1, {ISLANDS}))").alias("island"), F.col("own").alias("handed"))
@@ -205,7 +210,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
                     members = pd.DataFrame(list(row.members)).assign(number=np.asarray(row.own, np.int64))
                     members["offset"] = members.groupby("number")["length"].cumsum() - members["length"]
                     room = capacity - members.groupby("number")["length"].sum()
-                    members["loose"] = members["number"].isin(room.sort_values(ascending=False).index[:LOOSE_SEQUENCES])
+                    loose = room.sort_values(ascending=False).index[: max(1, min(LOOSE_SEQUENCES, len(room) // 8))]
+                    members["loose"] = members["number"].isin(loose)
                     members["sequence_id"] = (level << 56) + (int(row.shard) << 20) + members["number"]
                     yield members.drop(columns="number").astype({"doc_id": "Int64"})
 
