@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from stoplens.llm import language, packing, simhash, wordpiece
+from stoplens.llm import archives, language, packing, simhash, topk, wordpiece
+from stoplens.runtime import fresh_dir
 from stoplens.sources.tables import read_table
 
 
@@ -41,3 +42,20 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     found = language.identify(documents, language.train(documents.filter(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best inner products of every fiftieth embedding, on components scaled to whole numbers."""
+    whole = read_table(spark, tables_dir, "embeddings").filter(
+        "NOT exists(embedding, x -> x IS NULL OR isnan(x) OR abs(x) = double('infinity'))"
+    ).selectExpr("vec_id", "transform(embedding, x -> floor(256 * double(x))) AS values")
+    return topk.exact_top_k(whole, "vec_id % 50 = 0", k=5)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page written to web archives and read back from them."""
+    path = fresh_dir(spark, "archives")
+    archives.write_archives(read_table(spark, tables_dir, "pages"), path)
+    return archives.read_archives(spark, path).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
+    )
