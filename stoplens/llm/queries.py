@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from stoplens.llm import archives, language, packing, simhash, topk, wordpiece
+from stoplens.llm import archives, decontamination, language, packing, quality, simhash, topk, wordpiece
 from stoplens.runtime import fresh_dir
 from stoplens.sources.tables import read_table
 
@@ -59,3 +59,13 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archives.read_archives(spark, path).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
     )
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Perplexity of every document under a model of trusted text, and whether to keep it."""
+    return quality.judge(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every benchmark item that stands inside a document."""
+    return decontamination.find_items(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
