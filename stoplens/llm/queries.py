@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from stoplens.llm import archives, decontamination, language, packing, quality, simhash, topk, wordpiece
+from stoplens.llm import archives, decontamination, language, packing, passages, quality, simhash, topk, wordpiece
 from stoplens.runtime import fresh_dir
 from stoplens.sources.tables import read_table
 
@@ -69,3 +69,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every benchmark item that stands inside a document."""
     return decontamination.find_items(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of at least 50 words that documents share with an earlier document."""
+    return passages.repeated_passages(read_table(spark, tables_dir, "documents"))
