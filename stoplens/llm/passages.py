@@ -144,10 +144,12 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     part, and of rows that repeat an id one is compared.
     """
     sampled = saved(seed_table(documents), "seeds")
-    first = (
+    # Stored first, so that a seed with very many occurrences is split over tasks in the join.
+    first = saved(
         sampled.groupBy("seed").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last"))
         .filter("first.doc_id < last")
-        .selectExpr("seed AS shared", "first.doc_id AS source_id", "first.place AS source_place")
+        .selectExpr("seed AS shared", "first.doc_id AS source_id", "first.place AS source_place"),
+        "shared-seeds",
     )
     matched = (
         sampled.join(first, sampled["seed"] == first["shared"]).filter("doc_id > source_id")
