@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from stoplens.llm import archives, decontamination, language, packing, passages, quality, simhash, topk, wordpiece
+from stoplens.llm import archives, decontamination, language, packing, passages, pitman_yor, quality, simhash, topk, wordpiece
 from stoplens.runtime import fresh_dir
 from stoplens.sources.tables import read_table
 
@@ -74,3 +74,10 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of at least 50 words that documents share with an earlier document."""
     return passages.repeated_passages(read_table(spark, tables_dir, "documents"))
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of every document under a language model learned from nine tenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    scored = pitman_yor.score_documents(read_table(spark, tables_dir, "documents").withColumn("training", ~held_out))
+    return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
