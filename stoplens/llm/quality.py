@@ -16,9 +16,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SYMBOLS, ORDER = 64, 4
+from stoplens.llm.common import saved
 
-# Trusted documents the model is trained on at most, chosen by a hash of their id.
+SYMBOLS, ORDER = 48, 4
+
+# Trusted documents the model is trained on, about; of more than these, a hash of the id chooses.
 TRAINING_DOCUMENTS = 20_000
 
 # Trusted documents of a language stay below the threshold in this share, and it is then raised by the margin in bits.
@@ -30,14 +32,14 @@ PRIOR_SYMBOLS = 60
 
 def _symbol_table() -> bytes:
     """The symbol of each UTF-8 byte: letters a-z, capitals, digits, marks, and parts of other characters."""
-    table = bytearray(SYMBOLS // 2 for _ in range(256))
+    table = bytearray([32] * 256)
     for symbol, group in enumerate([b" \t", b"\n\r", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".", b",", b"!?", b"'\"()-:;"]):
         for byte in group:
             table[byte] = symbol
     for byte in range(26):
         table[ord("a") + byte] = 8 + byte - 2 * (byte > 23)  # x, y and z share the rarest symbols
     for byte in range(0x80, 0x100):
-        table[byte] = 33 + (byte & 0x3F) % 30 if byte < 0xC0 else 63
+        table[byte] = 33 + (byte & 0x3F) % 14 if byte < 0xC0 else 47
     return bytes(table)
 
 
@@ -88,13 +90,12 @@ def kneser_ney(counts: np.ndarray) -> np.ndarray:
         total = level.sum(-1, keepdims=True)
         left = np.where(total > 0, taken.sum(-1, keepdims=True) / np.maximum(total, 1), 1.0)
         probability = (level - taken) / np.maximum(total, 1) + left * probability
-    return np.log2(probability).astype(np.float32).ravel()
+    return np.log2(probability).astype(np.float16).ravel()
 
 
 def train(trusted: DataFrame) -> np.ndarray:
-    """The model table from at most TRAINING_DOCUMENTS rows of `trusted` (`doc_id`, `text`)."""
-    chosen = trusted.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
-    found = gram_counts(chosen).toPandas()
+    """The model table from all texts of `trusted`."""
+    found = gram_counts(trusted.filter("text IS NOT NULL")).toPandas()
     counts = np.zeros(SYMBOLS**ORDER, np.int64)
     counts[found["gram"]] = found["count"]
     return kneser_ney(counts.reshape((SYMBOLS,) * ORDER))
@@ -129,17 +130,18 @@ def judge(documents: DataFrame, labels: DataFrame) -> DataFrame:
     takes the loosest threshold of all. Texts without words have no perplexity and
     are rejected; with no trusted document at all every other text is kept.
     """
-    trusted_ids = labels.filter("quality = 1 AND toxic = 0").select("doc_id").distinct()
-    trusted = documents.select("doc_id", "text", "lang").join(trusted_ids, "doc_id", "left_semi").filter("text IS NOT NULL")
-    model = train(trusted)
+    trusted = labels.filter("quality = 1 AND toxic = 0 AND doc_id IS NOT NULL").select("doc_id").distinct()
+    chosen = trusted.filter(F.expr(f"pmod(xxhash64(doc_id), {max(1, trusted.count())}) < {TRAINING_DOCUMENTS}"))
+    model = train(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi"))
+    scored = saved(surprise(documents, model), "perplexity")
     limits = (
-        surprise(trusted, model).groupBy("lang").agg((F.percentile_approx("bits", QUANTILE, 10_000) + MARGIN).alias("most"))
-        .filter("most IS NOT NULL").toPandas()
+        scored.join(trusted, "doc_id", "left_semi").groupBy("lang")
+        .agg((F.percentile_approx("bits", QUANTILE, 10_000) + MARGIN).alias("most")).filter("most IS NOT NULL").toPandas()
     )
     loosest = float(limits["most"].max()) if len(limits) else float("inf")
     limit = F.lit(loosest)
     for lang, most in limits.dropna().itertuples(index=False):
         limit = F.when(F.col("lang") == lang, float(most)).otherwise(limit)
-    return surprise(documents, model).select(
+    return scored.select(
         "doc_id", F.pow(F.lit(2.0), "bits").alias("perplexity"), F.coalesce(F.col("bits") <= limit, F.lit(False)).alias("keep")
     )

@@ -12,7 +12,7 @@ def test_probabilities_sum_to_one():
     counts = np.zeros((quality.SYMBOLS,) * 3, np.int64)
     np.add.at(counts, tuple(rng.zipf(1.5, (3, 5000)) % quality.SYMBOLS), 1)
     table = quality.kneser_ney(counts).reshape(counts.shape)
-    assert np.allclose(np.exp2(table.astype(float)).sum(-1), 1, atol=1e-4)
+    assert np.allclose(np.exp2(table.astype(float)).sum(-1), 1, atol=5e-3)
 
 
 def test_labelled_documents(spark, data_root):
