@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stoplens.functions.common import as_column
 
 # A canonical `HH:mm[:ss]` clock time with hour 00-23.
-CLOCK_PATTERN = r"^([01][0-9]|2[0-3]):([0-5][0-9])(:[0-5][0-9])?$"
+CLOCK_PATTERN = r"^([01][0-9]|2[0-3]):([0-5][0-9])(:[0-5][0-9])?\z"
 
 
 def spoken_date(date: Column | str) -> Column:

@@ -14,14 +14,14 @@ from stoplens.functions.common import as_column
 from stoplens.schema import FALSE_WORDS, TRUE_WORDS
 
 # Accepted date layouts, tried in this order: ISO, then US month/day/year.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-US_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+US_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 # Clock time H:mm or H:mm:ss with minutes and seconds 00-59; the hour is checked separately.
-TIME_PATTERN = r"^([0-9]{1,2}):([0-5][0-9])(:([0-5][0-9]))?$"
+TIME_PATTERN = r"^([0-9]{1,2}):([0-5][0-9])(:([0-5][0-9]))?\z"
 
 # A decimal number with optional sign and outer spaces: `41`, ` 41`, `27.5`, `-1`, `.5`.
-DECIMAL_PATTERN = r"^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+) *$"
+DECIMAL_PATTERN = r"^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+) *\z"
 
 
 def parse_date(text: Column | str) -> Column:

@@ -32,12 +32,16 @@ def rounded_mean(total: Column | str, count: Column | str) -> Column:
     """total / count rounded half up to 2 decimals exactly; NULL when count is 0.
 
     `total` is summed as DECIMAL(38,0) so that large stray values cannot
-    overflow.
+    overflow; a total of 17 digits or more is divided as a double, which has
+    no room for more digits anyway.
     """
     total = as_column(total).cast("decimal(38,0)")
     count = as_column(count).cast("decimal(38,0)")
     hundredths = int_div(total * F.lit(200) + count, count * F.lit(2))
-    return F.when(count > 0, hundredths.cast("double") / F.lit(100.0))
+    exact = total < F.lit("1" + "0" * 16).cast("decimal(38,0)")
+    return F.when((count > 0) & exact, hundredths.cast("double") / F.lit(100.0)).when(
+        count > 0, total.cast("double") / count.cast("double")
+    )
 
 
 def duration_minutes(label: Column | str = "stop_duration") -> Column:

@@ -138,3 +138,15 @@ def test_percentage_is_exact_for_large_counts(spark):
     got = [r[0] for r in df.select(percentage("n", "d")).collect()]
     want = [float((Decimal(100 * n) / Decimal(d)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)) for n, d in pairs]
     assert got == want
+
+
+def test_values_ending_in_a_line_break_are_unreadable(spark):
+    row = spark.createDataFrame([("10:30\n", "2021-02-03\n")], "t string, d string").select(
+        parse_time("t").alias("t"), parse_date("d").alias("d")
+    ).first()
+    assert tuple(row) == (None, None)
+
+
+def test_mean_of_very_long_numbers(spark):
+    df = spark.createDataFrame([("9" * 37, 1)], "total string, n int")
+    assert df.select(rounded_mean(df["total"].cast("decimal(38,0)"), "n")).first()[0] == 1e37
