@@ -9,6 +9,8 @@ checkpoint folder, in a new sub-folder per run.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stoplens import runtime
@@ -433,24 +435,23 @@ def prediction_backtest(spark: SparkSession, tables_dir: str, cutoff: str = "202
 # Live feed.
 
 
-def _feed_state_dir(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
-    """The feed path and a state folder for job `name` on this feed's current generation."""
+def _feed_state(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str, int]:
+    """The feed's path, the lasting state folder of job `name` on it, and the feed's generation."""
     feed_path = table_path(tables_dir, STOP_FEED)
-    generation = live.feed_generation(spark, feed_path)
-    return feed_path, f"{runtime.shared_dir(spark)}/live/{name}-{generation}"
+    state = f"{runtime.lasting_dir(spark)}/live/{name}-{hashlib.sha1(feed_path.encode()).hexdigest()[:16]}"
+    return feed_path, state, live.feed_generation(spark, feed_path, f"{state}/files")
 
 
-def _run_live(spark: SparkSession, tables_dir: str, build, name: str) -> DataFrame:
+def _run_live(spark: SparkSession, tables_dir: str, view, name: str) -> DataFrame:
     """Bring a live view up to date with the feed and return its current result.
 
-    The checkpoint and the published result are kept per feed generation, so
-    running the job again resumes from the checkpoint (events are neither lost
-    nor counted twice) and a replaced feed starts a new checkpoint.
+    Running the job again, also in a later application with the same
+    `spark.checkpoint.dir`, resumes from its checkpoint, so events are neither lost
+    nor counted twice. A replaced feed starts from nothing.
     """
-    feed_path, state = _feed_state_dir(spark, tables_dir, name)
-    query = live.start_live_view(build(live.read_feed(spark, feed_path)), f"{state}/result", f"{state}/checkpoint")
-    query.awaitTermination()
-    return live.read_live_view(spark, f"{state}/result")
+    feed_path, state, generation = _feed_state(spark, tables_dir, name)
+    live.start_live_view(live.read_feed(spark, feed_path), view, f"{state}/{generation}").awaitTermination()
+    return live.read_live_view(spark, f"{state}/{generation}")
 
 
 def live_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -478,9 +479,9 @@ def feed_to_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Running it again resumes from its checkpoint, so no event is appended twice.
     """
-    feed_path, state = _feed_state_dir(spark, tables_dir, "ledger-feed")
-    query = ledger_feed.start_feed_to_ledger(
-        spark, live.read_feed(spark, feed_path), read_ledger(spark, tables_dir), f"{state}/appended", f"{state}/checkpoint"
-    )
-    query.awaitTermination()
+    feed_path, state, generation = _feed_state(spark, tables_dir, "ledger-feed")
+    ledger_feed.start_feed_to_ledger(
+        spark, live.read_feed(spark, feed_path), read_ledger(spark, tables_dir),
+        f"{state}/appended", f"{state}/{generation}/checkpoint", generation,
+    ).awaitTermination()
     return ledger_feed.read_appended(spark, f"{state}/appended")

@@ -34,3 +34,24 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared folder, for one run of one job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def lasting_dir(spark: SparkSession) -> str:
+    """The folder that was configured for checkpoints, where later applications find what this one leaves.
+
+    Spark itself works in a new folder below it in every application.
+    """
+    return shared_dir(spark).rpartition("/")[0]
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`, in any store that Spark reads."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
+
+
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching `pattern` whose write has finished."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    return [status.getPath().getParent().toString() for status in found or []]

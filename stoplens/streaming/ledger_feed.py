@@ -1,18 +1,16 @@
 """Appending stops from the live feed to the ledger, each event exactly once.
 
 The ledger's existing rows are never rewritten: feed rows go to an append-only
-folder beside it, one sub-folder per micro-batch (`batch_id=<n>`), and the
-full ledger is the base table plus that folder. A batch replayed after a
-failure overwrites only its own sub-folder, so each event is written once even
-across restarts; resent copies are removed by the streaming de-duplication.
+folder beside it, stored by sending day and micro-batch, and the full ledger is the
+base table plus that folder. A micro-batch only appends events that the folder does
+not have yet, from whichever feed they came, and a batch replayed after a failure
+replaces its own rows, so each event is written once even across restarts and
+replaced feeds.
 
 New ledger ids continue after the largest id in the base ledger and in earlier
-batches. Each batch records its largest id in a small high-water file
-(`_high_water/batch_id=<n>`); the running query keeps the last mark in the
-driver, and only the first batch after a (re)start reads the marks, never the
-ledger itself. Within a batch, ids come from
-`monotonically_increasing_id`, which is unique without moving rows to a single
-task; ids are therefore unique and increasing by batch but not dense.
+batches. A row is stored with its task and its place there; the number of rows of
+each task then gives the task's first id, stored in a small table of its own. Ids
+are therefore gapless without moving rows to a single task.
 """
 
 from __future__ import annotations
@@ -20,20 +18,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
-from stoplens.schema import LEDGER_COLUMNS, STOP_COLUMNS
-from stoplens.streaming.live import DEFAULT_RESEND_HORIZON, distinct_events
+from stoplens.runtime import path_exists
+from stoplens.schema import LEDGER_COLUMNS, LEDGER_SCHEMA, STOP_COLUMNS
+from stoplens.streaming.live import new_events, store_events
 
-HIGH_WATER = "_high_water"
+FIRST_IDS = "batch_id long, task long, first_id long, next_id long"
 
-
-def _previous_high_water(spark: SparkSession, appended_path: str, batch_id: int) -> int | None:
-    try:
-        marks = spark.read.parquet(f"{appended_path}/{HIGH_WATER}")
-    except AnalysisException:
-        return None
-    return marks.where(F.col("batch_id") < batch_id).agg(F.max("max_id")).first()[0]
+# Spark's increasing ids hold the task above this many bits, and the row's place in the task below.
+PLACE_BITS = 33
 
 
 def start_feed_to_ledger(
@@ -42,45 +35,52 @@ def start_feed_to_ledger(
     ledger: DataFrame,
     appended_path: str,
     checkpoint_path: str,
-    resend_horizon: str = DEFAULT_RESEND_HORIZON,
+    generation: int = 0,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Start appending distinct feed events to the ledger's append folder.
 
-    Output rows carry `event_id`, a new `id` and the 14 stop columns unchanged.
+    A replaced feed needs a new checkpoint and a higher `generation`, and goes on
+    with the same append folder.
     """
-    base_max = ledger.agg(F.max("id")).first()[0] or 0
-    events = distinct_events(feed, resend_horizon).select("event_id", *STOP_COLUMNS)
-    last = {"batch_id": None, "max_id": None}
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if last["batch_id"] == batch_id - 1:
-            previous = last["max_id"]
-        else:
-            previous = _previous_high_water(spark, appended_path, batch_id)
-        start = max(base_max, previous or 0) + 1
-        rows = batch.select(
-            "event_id",
-            (F.lit(start) + F.monotonically_increasing_id()).alias("id"),
-            *STOP_COLUMNS,
+    rows_path, ids_path = f"{appended_path}/rows", f"{appended_path}/first_ids"
+    base_next = (ledger.agg(F.max("id")).first()[0] or 0) + 1
+
+    def append(batch: DataFrame, number: int) -> None:
+        batch_id = (generation << 32) + number
+        session = batch.sparkSession
+        start = base_next
+        if path_exists(session, ids_path):
+            earlier = session.read.schema(FIRST_IDS).parquet(ids_path).where(F.col("batch_id") < batch_id)
+            start = max(start, earlier.agg(F.max("next_id")).first()[0] or 0)
+        events = new_events(batch, batch_id, rows_path)
+        store_events(events.withColumn("slot", F.monotonically_increasing_id()), batch_id, rows_path)
+        if not path_exists(session, rows_path):
+            return
+        stored = session.read.schema("slot long, sent_day long, batch_id long").parquet(rows_path).where(F.col("batch_id") == batch_id)
+        first_ids = []
+        for task, rows in sorted(stored.groupBy(F.shiftright("slot", PLACE_BITS)).count().collect()):
+            first_ids.append((task, start, start + rows))
+            start += rows
+        (
+            session.createDataFrame(first_ids, "task long, first_id long, next_id long").coalesce(1)
+            .write.mode("overwrite").parquet(f"{ids_path}/batch_id={batch_id}")
         )
-        target = f"{appended_path}/batch_id={batch_id}"
-        rows.write.mode("overwrite").parquet(target)
-        top = spark.read.schema("id long").parquet(target).agg(F.max("id")).first()[0]
-        high = top if top is not None else start - 1
-        mark = spark.createDataFrame([(high,)], "max_id long")
-        mark.coalesce(1).write.mode("overwrite").parquet(f"{appended_path}/{HIGH_WATER}/batch_id={batch_id}")
-        last.update(batch_id=batch_id, max_id=high)
-
-    writer = events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_path)
+
+    writer = feed.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
     return writer.start()
 
 
 def read_appended(spark: SparkSession, appended_path: str) -> DataFrame:
     """Feed rows appended so far: `event_id`, `id` and the 14 stop columns."""
-    return spark.read.parquet(appended_path).select("event_id", "id", *STOP_COLUMNS)
+    stops = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in LEDGER_SCHEMA if f.name != "id")
+    rows = spark.read.schema(f"event_id long, slot long, {stops}, sent_day long, batch_id long").parquet(f"{appended_path}/rows")
+    first_ids = spark.read.schema(FIRST_IDS).parquet(f"{appended_path}/first_ids")
+    numbered = rows.withColumn("task", F.shiftright("slot", PLACE_BITS)).join(first_ids, ["batch_id", "task"])
+    place = F.col("slot").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    return numbered.select("event_id", (F.col("first_id") + place).alias("id"), *STOP_COLUMNS)
 
 
 def ledger_with_appends(spark: SparkSession, ledger: DataFrame, appended_path: str) -> DataFrame:

@@ -1,12 +1,17 @@
-"""Live views and the feed-to-ledger append, fed in several files and restarted from a checkpoint."""
+"""Live views and the feed-to-ledger append: late, resent and replaced files, and restarts."""
 
 from __future__ import annotations
 
+import subprocess
+import sys
+
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from stoplens.plans import metrics
+from stoplens import jobs
+from stoplens.plans import metrics, reports
 from stoplens.sources.tables import read_ledger, table_path
 from stoplens.streaming import ledger_feed, live
 
@@ -17,21 +22,24 @@ def rows(df):
 
 @pytest.fixture()
 def feed_parts(small_tables, tmp_path):
-    """The feed in stored (`sent_at`) order, cut into three files; the first two are present now."""
+    """The feed in stored (`sent_at`) order, cut into three files; the newest two are present now.
+
+    The oldest part, weeks behind the others, arrives last and its file name sorts first.
+    """
     table = pq.read_table(table_path(small_tables, "stop_feed")).sort_by("sent_at")
     n = table.num_rows
     cuts = [0, n // 3, 2 * n // 3, n]
     parts = [table.slice(cuts[i], cuts[i + 1] - cuts[i]) for i in range(3)]
-    folder = tmp_path / "feed"
-    folder.mkdir()
-    for i in range(2):
+    folder = tmp_path / "tables" / "stop_feed.parquet"
+    folder.mkdir(parents=True)
+    for i in (1, 2):
         pq.write_table(parts[i], folder / f"part-{i}.parquet")
+    (tmp_path / "tables" / "stop_ledger.parquet").symlink_to(table_path(small_tables, "stop_ledger"))
     return folder, parts
 
 
-def run_to_end(query):
-    query.awaitTermination()
-    assert query.exception() is None
+def distinct_feed(spark, folder):
+    return spark.read.parquet(str(folder)).dropDuplicates(["event_id"])
 
 
 @pytest.mark.parametrize(
@@ -43,55 +51,91 @@ def run_to_end(query):
         (live.live_gender_counts, metrics.gender_counts),
     ],
 )
-def test_live_view_survives_restart_and_equals_batch(spark, small_tables, feed_parts, tmp_path, view, batch):
+def test_live_view_counts_late_files_after_a_restart(spark, feed_parts, tmp_path, view, batch):
     folder, parts = feed_parts
-    result, checkpoint = str(tmp_path / "result"), str(tmp_path / "checkpoint")
-    run_to_end(live.start_live_view(view(live.read_feed(spark, str(folder), max_files_per_trigger=1)), result, checkpoint))
-    pq.write_table(parts[2], folder / "part-2.parquet")
-    run_to_end(live.start_live_view(view(live.read_feed(spark, str(folder), max_files_per_trigger=1)), result, checkpoint))
-    distinct = spark.read.parquet(table_path(small_tables, "stop_feed")).dropDuplicates(["event_id"])
-    assert rows(live.read_live_view(spark, result)) == rows(batch(distinct))
+    state = str(tmp_path / "state")
+    for _ in range(2):
+        feed = live.read_feed(spark, str(folder), max_files_per_trigger=1)
+        live.start_live_view(feed, view, state).awaitTermination()
+        assert rows(live.read_live_view(spark, state)) == rows(batch(distinct_feed(spark, folder)))
+        pq.write_table(parts[0], folder / "a-late.parquet")
+        pq.write_table(parts[2], folder / "b-resent.parquet")
 
 
-def test_feed_appends_each_event_once_across_restart(spark, small_tables, feed_parts, tmp_path):
+def test_feed_appends_each_event_once(spark, small_tables, feed_parts, tmp_path):
     folder, parts = feed_parts
     ledger = read_ledger(spark, small_tables)
-    appended, checkpoint = str(tmp_path / "appended"), str(tmp_path / "checkpoint")
+    highest = ledger.agg(F.max("id")).first()[0]
+    appended = str(tmp_path / "appended")
 
-    def run():
+    def run(generation):
         feed = live.read_feed(spark, str(folder), max_files_per_trigger=1)
-        run_to_end(ledger_feed.start_feed_to_ledger(spark, feed, ledger, appended, checkpoint))
-
-    run()
-    pq.write_table(parts[2], folder / "part-3.parquet")
-    run()
-    out = ledger_feed.read_appended(spark, appended)
-    source = spark.read.parquet(table_path(small_tables, "stop_feed"))
-    assert out.count() == source.select("event_id").distinct().count()
-    assert out.select("id").distinct().count() == out.count()
-    assert out.agg(F.min("id")).first()[0] > ledger.agg(F.max("id")).first()[0]
-    expected = source.dropDuplicates(["event_id"]).drop("sent_at")
-    assert rows(out.drop("id")) == rows(expected.select(*out.drop("id").columns))
+        checkpoint = str(tmp_path / f"checkpoint-{generation}")
+        ledger_feed.start_feed_to_ledger(spark, feed, ledger, appended, checkpoint, generation).awaitTermination()
+        out = ledger_feed.read_appended(spark, appended)
+        assert rows(out.drop("id")) == rows(distinct_feed(spark, folder).select(*out.drop("id").columns))
+        ids = sorted(r.id for r in out.select("id").collect())
+        assert ids == list(range(highest + 1, highest + 1 + len(ids)))
+        return rows(out)
+
+    first = run(0)
+    pq.write_table(parts[0], folder / "a-late.parquet")
+    second = run(0)
+    assert set(first) < set(second)
+    assert run(1) == second  # the same events from a replaced feed
+
     full = ledger_feed.ledger_with_appends(spark, ledger, appended)
-    assert full.count() == ledger.count() + out.count()
+    counted = reports.yearly_stops_by_country(full).agg(F.sum("total_stops")).first()[0]
+    assert counted > reports.yearly_stops_by_country(ledger).agg(F.sum("total_stops")).first()[0]
 
 
-def test_live_jobs_resume_instead_of_recounting(spark, small_tables):
-    from stoplens import jobs
+def test_a_batch_run_again_changes_nothing(spark, feed_parts, tmp_path):
+    folder, _ = feed_parts
+    store, feed = str(tmp_path / "events"), spark.read.parquet(str(folder))
+    found = []
+    for _ in range(2):
+        events = live.new_events(feed, 0, store)
+        found.append(events.count())
+        live.store_events(events.select("event_id", "sent_at", "sent_day"), 0, store)
+    assert found == [distinct_feed(spark, folder).count()] * 2
+    assert spark.read.parquet(store).count() == found[0]
+    assert live.new_events(feed, 1, store).count() == 0
 
-    first = rows(jobs.live_metrics(spark, small_tables))
-    again = rows(jobs.live_metrics(spark, small_tables))
-    assert first == again
-    appended = jobs.feed_to_ledger(spark, small_tables).count()
-    assert jobs.feed_to_ledger(spark, small_tables).count() == appended
+
+def test_a_replaced_feed_is_counted_anew(spark, feed_parts):
+    folder, parts = feed_parts
+    tables = str(folder.parent)
+    assert jobs.live_metrics(spark, tables).first().total_stops == distinct_feed(spark, folder).count()
+    pq.write_table(parts[0], folder / "a-late.parquet")
+    assert jobs.live_metrics(spark, tables).first().total_stops == distinct_feed(spark, folder).count()
+    pq.write_table(pa.concat_tables(parts[:2]).slice(7), folder / "part-1.parquet")
+    spark.catalog.refreshByPath(str(folder))
+    assert jobs.live_metrics(spark, tables).first().total_stops == distinct_feed(spark, folder).count()
+
+
+SECOND_APPLICATION = """
+import sys
+from pyspark.sql import SparkSession
+from stoplens import jobs
+
+tables, checkpoints = sys.argv[1:]
+spark = (
+    SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config("spark.sql.shuffle.partitions", "2")
+    .config("spark.checkpoint.dir", checkpoints).getOrCreate()
+)
+print("stops", jobs.live_metrics(spark, tables).first().total_stops, jobs.feed_to_ledger(spark, tables).count())
+"""
 
 
-def test_replaced_feed_gets_a_new_generation(spark, small_tables, feed_parts, tmp_path):
+def test_another_application_resumes(spark, feed_parts, tmp_path):
     folder, parts = feed_parts
-    before = live.feed_generation(spark, str(folder))
-    pq.write_table(parts[2], folder / "part-2.parquet")
-    assert live.feed_generation(spark, str(folder)) == before
-    other = tmp_path / "other"
-    other.mkdir()
-    pq.write_table(parts[2], other / "aaa.parquet")
-    assert live.feed_generation(spark, str(other)) != before
+    checkpoints = tmp_path / "shared"
+    for _ in range(2):
+        command = [sys.executable, "-c", SECOND_APPLICATION, str(folder.parent), str(checkpoints)]
+        out = subprocess.run(command, capture_output=True, text=True, check=True).stdout
+        count = distinct_feed(spark, folder).count()
+        assert f"stops {count} {count}" in out
+        pq.write_table(parts[0], folder / "a-late.parquet")
+    # Two files in the first run and one in the second, each run with one batch that continues the numbering.
+    results = checkpoints.glob("live/live-metrics-*/0/result/batch_id=*")
+    assert sorted(p.name for p in results) == ["batch_id=0", "batch_id=1"]
