@@ -10,13 +10,16 @@ def read_stop_csv(spark: SparkSession, path: str, multi_line: bool = False) -> D
     """Read headed CSV stop logs with every column as text, bound by header name.
 
     No schema is imposed: a CSV schema binds by position, and an export's
-    column order and extra columns are not known in advance. `multi_line`
-    allows quoted line breaks but makes each file a single task.
+    column order and extra columns are not known in advance. All files of `path`
+    must have the same header; one that differs is an error, as its values would
+    land in other columns. `multi_line` allows quoted line breaks but makes each
+    file a single task.
     """
     return (
         spark.read.option("header", True)
         .option("escape", '"')
         .option("inferSchema", False)
+        .option("enforceSchema", False)
         .option("multiLine", multi_line)
         .csv(path)
     )
@@ -28,7 +31,9 @@ def number_rows(raw: DataFrame, name: str = "source_row") -> DataFrame:
     Rows are tagged with their file, the start of their block and a
     monotonically increasing id, which is consecutive within a block. Only the
     per-block counts are gathered and summed into offsets, so no task ever holds
-    more than one block, and the offsets table has one row per block.
+    more than one block, and the offsets table has one row per block. Should the
+    files be split differently between counting and numbering, the job fails rather
+    than lose rows.
     """
     tagged = raw.select(
         "*",
@@ -41,6 +46,7 @@ def number_rows(raw: DataFrame, name: str = "source_row") -> DataFrame:
     )
     before = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select("_file", "_block", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    numbered = tagged.join(offsets, ["_file", "_block"])
-    position = (F.col("_offset") + F.col("_mono") - F.col("_first")).cast("long")
+    numbered = tagged.join(offsets, ["_file", "_block"], "left")
+    offset = F.coalesce("_offset", F.raise_error(F.lit("files were split differently while rows were numbered")).cast("long"))
+    position = (offset + F.col("_mono") - F.col("_first")).cast("long")
     return numbered.withColumn(name, position).drop("_file", "_block", "_mono", "_first", "_offset")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 
+import pytest
 from pyspark.sql import functions as F
 
 from stoplens.operators.cleaning import clean_stops
@@ -43,6 +44,17 @@ def test_csv_rows_are_numbered_in_file_order_across_blocks(spark, tmp_path):
     assert sorted(got) == expected
 
 
+def test_csv_files_with_another_column_order_are_an_error(spark, tmp_path):
+    folder = tmp_path / "mixed"
+    folder.mkdir()
+    (folder / "a.csv").write_text("stop_date,violation\n2020-01-01,DUI\n")
+    (folder / "b.csv").write_text("violation,stop_date\nSpeeding,2020-01-02\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        read_stop_csv(spark, str(folder)).select("violation", "stop_date").collect()
+    with pytest.raises(Exception, match="(?i)header"):
+        read_stop_csv(spark, str(folder)).select("violation").collect()
+
+
 def test_ingest_replaces_the_table_and_quarantines_rejects(spark, data_root, tmp_path):
     raw = read_stop_log(spark, f"{data_root}/sf0.001")
     location, quarantine = str(tmp_path / "warehouse"), str(tmp_path / "quarantine")
