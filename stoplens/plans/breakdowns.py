@@ -272,26 +272,20 @@ def repeat_vehicle_outcomes(stops: DataFrame) -> DataFrame:
     For plates with at least two stops, the first stop is the one recorded
     first (smallest id). Per outcome (NULL is one outcome): first_stops, the
     repeat plates whose first stop had it; later_stops, their other stops with
-    it; and each as a share of all first or all later stops. Only per-plate
-    and per-(plate, outcome) aggregates are joined, so a plate holding a large
-    share of the stops is reduced per task before any shuffle.
+    it; and each as a share of all first or all later stops. Stops are counted per
+    plate and outcome first, so a plate holding a large share of the stops is
+    reduced per task before any shuffle.
     """
-    plated = present(stops, ["vehicle_number"])
-    per_plate = plated.groupBy("vehicle_number").agg(
-        F.count(F.lit(1)).alias("_n"), F.min(F.struct("id", "stop_outcome")).alias("_first")
+    counts = present(stops, ["vehicle_number"]).groupBy("vehicle_number", "stop_outcome").agg(
+        F.count(F.lit(1)).alias("_stops"), F.min(F.struct("id")).alias("_earliest")
     )
-    repeat = per_plate.where(F.col("_n") >= 2)
-    firsts = repeat.groupBy(F.col("_first.stop_outcome").alias("stop_outcome")).agg(F.count(F.lit(1)).alias("_f"))
-    per_outcome = plated.groupBy("vehicle_number", "stop_outcome").agg(F.count(F.lit(1)).alias("_c"))
-    repeat_rows = per_outcome.join(repeat.select("vehicle_number"), "vehicle_number", "left_semi")
-    totals = repeat_rows.groupBy("stop_outcome").agg(F.sum("_c").alias("_t"))
-    joined = totals.join(firsts, totals["stop_outcome"].eqNullSafe(firsts["stop_outcome"]), "left").select(
-        totals["stop_outcome"], F.coalesce(F.col("_f"), F.lit(0)).cast("long").alias("first_stops"), F.col("_t")
-    )
-    out = joined.select(
-        "stop_outcome",
-        "first_stops",
-        (F.col("_t") - F.col("first_stops")).cast("long").alias("later_stops"),
+    plate = Window.partitionBy("vehicle_number")
+    place = F.row_number().over(plate.orderBy("_earliest", F.col("stop_outcome").asc_nulls_first()))
+    repeated = counts.select(
+        "stop_outcome", "_stops", (place == 1).cast("long").alias("_first"), F.sum("_stops").over(plate).alias("_all")
+    ).where(F.col("_all") >= 2)
+    out = repeated.groupBy("stop_outcome").agg(
+        F.sum("_first").alias("first_stops"), F.sum(F.col("_stops") - F.col("_first")).alias("later_stops")
     )
     out = out.select(
         "*",

@@ -241,10 +241,11 @@ def _low_enforcement(below: float) -> Callable[[DataFrame], DataFrame]:
 def _young_drivers(k: int) -> Callable[[DataFrame], DataFrame]:
     def finish(groups: DataFrame) -> DataFrame:
         young = _keep(groups, ["violation"]).where(F.col("young_stops") > 0)
+        total = young.agg(F.sum("young_stops")).scalar()  # a window would bring all violations into one task
         out = young.select(
             "violation",
             F.col("young_stops").alias("total_stops"),
-            share_within("young_stops", []).alias("percentage_of_young_driver_stops"),
+            percentage(F.col("young_stops"), total).alias("percentage_of_young_driver_stops"),
         )
         return top_k(out, [F.col("total_stops").desc()], ["violation"], k)
 
