@@ -4,7 +4,8 @@ Every job takes `(spark, tables_dir)`, where `tables_dir` holds one
 `<table>.parquet` per table (`stop_ledger`, `stop_log`, `stop_feed`,
 `outcome_requests`). Jobs that must write something first (a replaced ledger
 table, published reports, streaming state) write under the session's shared
-checkpoint folder, in a new sub-folder per run.
+checkpoint folder: in a new sub-folder per run, or for streaming state in one that
+later runs go on with.
 """
 
 from __future__ import annotations
