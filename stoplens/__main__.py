@@ -1,9 +1,10 @@
 """Run one job from the command line.
 
-    python -m stoplens <job> <tables_dir> [--show N] [--output PATH]
+    python -m stoplens <job> <tables_dir> [--set NAME=VALUE ...] [--show N] [--output PATH]
     python -m stoplens --list
 
-The job's result is shown (first N rows) or written as Parquet to PATH.
+`--set` gives a job's own options, such as the report to run or the folder to
+publish to. The job's result is shown (first N rows) or written as Parquet to PATH.
 """
 
 from __future__ import annotations
@@ -26,9 +27,10 @@ def _job_names() -> list[str]:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m stoplens", description="Run a traffic-stop analytics job.")
     parser.add_argument("job", nargs="?", help="job name, e.g. yearly_stops_by_country")
-    parser.add_argument("tables_dir", nargs="?", help="folder holding stop_ledger.parquet and the other tables")
+    parser.add_argument("tables_dir", nargs="?", help="folder holding stop_ledger.parquet and the other tables, or the CSV log to load")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="an option of the job, e.g. name=top_drug_vehicles")
     parser.add_argument("--show", type=int, default=20, help="rows to show (default 20)")
-    parser.add_argument("--output", help="write the result as Parquet here instead of showing it")
+    parser.add_argument("--output", help="write the result as Parquet to this new folder instead of showing it")
     parser.add_argument("--list", action="store_true", help="list the available jobs")
     args = parser.parse_args(argv)
 
@@ -49,10 +51,15 @@ def main(argv: list[str] | None = None) -> int:
 
     from stoplens import jobs
 
+    options = dict(option.split("=", 1) for option in args.set if "=" in option)
+    unknown = set(options) - set(list(inspect.signature(getattr(jobs, args.job)).parameters)[2:])
+    if unknown or len(options) < len(args.set):
+        parser.error(f"{args.job} doesn't take all of {args.set}")
+
     spark = SparkSession.builder.appName(f"stoplens-{args.job}").getOrCreate()
-    result = getattr(jobs, args.job)(spark, args.tables_dir)
+    result = getattr(jobs, args.job)(spark, args.tables_dir, **options)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.parquet(args.output)
     else:
         result.show(args.show, truncate=False)
     return 0

@@ -15,13 +15,11 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from stoplens import runtime
-from stoplens.plans import breakdowns, metrics, prediction, reports
-from stoplens.plans.dashboard import dashboard_refresh as publish_dashboard
-from stoplens.plans.ingest import ingest_stop_log as load_stop_log
+from stoplens.plans import breakdowns, consolidation, dashboard, ingest, metrics, prediction, reports
 from stoplens.operators import profiling
 from stoplens.sources import catalog, jdbc
-from stoplens.sources.tables import STOP_FEED, read_ledger, read_requests, read_stop_log, table_path
-from stoplens.streaming import ledger_feed, live
+from stoplens.sources.tables import LEDGER, STOP_FEED, read_ledger, read_requests, read_stop_log, read_table, table_path
+from stoplens.streaming import ledger_feed, live, vehicle_lookup
 
 # Report run by the `named_report` job.
 DEFAULT_REPORT = "yearly_stops_by_country"
@@ -36,25 +34,67 @@ DEFAULT_LEDGER_SQL = (
 # Loading and profiling the raw stop log.
 
 
-def ingest_stop_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean the raw stop log, replace the ledger table with it, and return the table."""
-    result = load_stop_log(
+def _database_location(spark: SparkSession) -> str:
+    return f"{runtime.shared_dir(spark)}/warehouse"
+
+
+def ingest_stop_log(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Clean the raw stop log, replace the ledger table with it, and return the table.
+
+    Unreadable values are also written to the new folder `quarantine`.
+    """
+    result = ingest.ingest_stop_log(
         spark,
         read_stop_log(spark, tables_dir),
-        database_location=f"{runtime.shared_dir(spark)}/warehouse",
-        quarantine_path=runtime.fresh_dir(spark, "quarantine"),
+        database_location=_database_location(spark),
+        quarantine_path=quarantine or runtime.fresh_dir(spark, "quarantine"),
     )
     return spark.table(result.ledger_table)
 
 
+def ingest_stop_csv(spark: SparkSession, csv_path: str, quarantine: str | None = None, report: str | None = None) -> DataFrame:
+    """Load a CSV stop log (a file or folder) as the ledger table; return the table or a report on it.
+
+    Unreadable values are also written to the new folder `quarantine`.
+    """
+    result = ingest.ingest_stop_csv(
+        spark,
+        csv_path,
+        database_location=_database_location(spark),
+        quarantine_path=quarantine or runtime.fresh_dir(spark, "quarantine"),
+    )
+    ledger = spark.table(result.ledger_table)
+    return reports.run_report(ledger, report) if report else ledger
+
+
+def load_and_report(spark: SparkSession, tables_dir: str, report: str = DEFAULT_REPORT) -> DataFrame:
+    """Load the raw stop log as the ledger table, append the live feed's stops, and run a report on it."""
+    result = ingest.ingest_stop_log(
+        spark, read_stop_log(spark, tables_dir), table="reported_logs", database_location=_database_location(spark)
+    )
+    ingest.append_events(spark, read_table(spark, tables_dir, STOP_FEED), result.ledger_table)
+    return reports.run_report(spark.table(result.ledger_table), report)
+
+
+def consolidate_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write a copy of the ledger with unified spellings and each stop once as a table; return the table."""
+    stops = consolidation.consolidate_ledger(read_ledger(spark, tables_dir))
+    name = catalog.replace_ledger_table(
+        spark, stops, table="consolidated_logs", database_location=_database_location(spark), extra_columns=["times_recorded"]
+    )
+    return spark.table(name)
+
+
 def raw_missing_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing values per raw stop-log column, and which columns are entirely empty."""
     return profiling.raw_missing_profile(read_stop_log(spark, tables_dir))
 
 
-def stop_log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw values that cannot be read as dates, times, ages or flags."""
-    return profiling.stop_log_rejects(read_stop_log(spark, tables_dir))
+def stop_log_rejects(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Write raw values that can't be read as dates, times, ages or flags to the new folder `quarantine`; return them."""
+    quarantine = quarantine or runtime.fresh_dir(spark, "quarantine")
+    profiling.stop_log_rejects(read_stop_log(spark, tables_dir)).write.parquet(quarantine)
+    return spark.read.parquet(quarantine)
 
 
 # The ledger itself.
@@ -96,7 +136,12 @@ def dashboard_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish chart data and all twenty reports from one ledger snapshot; return the metrics."""
-    return publish_dashboard(spark, read_ledger(spark, tables_dir), runtime.fresh_dir(spark, "dashboard"))
+    return dashboard.dashboard_refresh(spark, read_ledger(spark, tables_dir), runtime.fresh_dir(spark, "dashboard"))
+
+
+def publish_dashboard(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Publish every dashboard result under the folder `target`; list their names, rows and locations."""
+    return dashboard.publish_dashboard(spark, read_ledger(spark, tables_dir), target or runtime.fresh_dir(spark, "published"))
 
 
 def violation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -275,6 +320,16 @@ def violation_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return breakdowns.violation_name_variants(read_ledger(spark, tables_dir))
 
 
+def plate_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plates that differ only by case or spaces, with their stops, to find vehicles under several spellings."""
+    return breakdowns.plate_spelling_variants(read_ledger(spark, tables_dir))
+
+
+def adjusted_search_rate_by_race(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Search rate per race, also as if all were stopped for the same violations in the same countries."""
+    return breakdowns.adjusted_search_rate_by_race(read_ledger(spark, tables_dir))
+
+
 def search_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Searched stops per search type; a comma-joined type is one value."""
     return breakdowns.search_type_counts(read_ledger(spark, tables_dir))
@@ -486,3 +541,17 @@ def feed_to_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
         f"{state}/appended", f"{state}/{generation}/checkpoint", generation,
     ).awaitTermination()
     return ledger_feed.read_appended(spark, f"{state}/appended")
+
+
+def live_vehicle_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct feed event with its vehicle's record in the ledger, looked up by a streaming query.
+
+    Running it again resumes from its checkpoint. A replaced feed or ledger starts from nothing.
+    """
+    feed_path, state, generation = _feed_state(spark, tables_dir, "vehicle-lookup")
+    ledger_generation = live.feed_generation(spark, table_path(tables_dir, LEDGER), f"{state}/ledger-files")
+    state = f"{state}/{generation}-{ledger_generation}"
+    vehicle_lookup.start_vehicle_lookup(
+        spark, live.read_feed(spark, feed_path), read_ledger(spark, tables_dir), state, runtime.fresh_dir(spark, "vehicle-records")
+    ).awaitTermination()
+    return vehicle_lookup.read_lookups(spark, state)

@@ -114,6 +114,44 @@ def violation_name_variants(stops: DataFrame) -> DataFrame:
     return spelling_variants(stops, "violation")
 
 
+def plate_spelling_variants(stops: DataFrame) -> DataFrame:
+    """Plates that differ only by case or by spaces anywhere, with the stops under each spelling."""
+    spellings = group_counts(present(stops, ["vehicle_number"]), ["vehicle_number"])
+    spellings = spellings.withColumn("common_plate", F.lower(F.replace("vehicle_number", F.lit(" "), F.lit(""))))
+    counted = spellings.withColumn("_spellings", F.count(F.lit(1)).over(Window.partitionBy("common_plate")))
+    out = counted.where(F.col("_spellings") >= 2).select("vehicle_number", "common_plate", "total_stops")
+    return out.orderBy("common_plate", F.col("total_stops").desc(), "vehicle_number")
+
+
+def adjusted_search_rate_by_race(stops: DataFrame) -> DataFrame:
+    """Search rate per driver race, plain and as if all races had the same mix of countries and violations.
+
+    The adjusted rate is the mean of the race's rates in each (country, violation)
+    where it was stopped, weighted by all races' stops there. `covered_percentage`
+    says how much of the ledger those pairs hold: the lower, the less comparable
+    the rate. Stops without a race, country or violation are left out.
+    """
+    stratum = ["country_name", "violation"]
+    rows = present(stops, ["driver_race", *stratum])
+    cells = group_counts(rows, [*stratum, "driver_race"], searches=F.col("search_conducted"))
+    cells = cells.withColumn("weight", F.sum("total_stops").over(Window.partitionBy(*stratum)))
+    everyone = rows.agg(F.count(F.lit(1))).scalar()
+    races = cells.groupBy("driver_race").agg(
+        F.sum("total_stops").alias("total_stops"),
+        F.sum("searches").alias("total_searches"),
+        F.sum(F.col("weight") * F.col("searches") / F.col("total_stops")).alias("_expected"),
+        F.sum("weight").alias("_covered"),
+    )
+    return races.select(
+        "driver_race",
+        "total_stops",
+        "total_searches",
+        (100 * F.col("total_searches") / F.col("total_stops")).alias("search_rate_percentage"),
+        (100 * F.col("_expected") / F.col("_covered")).alias("adjusted_search_rate_percentage"),
+        (100 * F.col("_covered") / everyone).alias("covered_percentage"),
+    ).orderBy("driver_race")
+
+
 def search_type_counts(stops: DataFrame) -> DataFrame:
     """Searched stops per search type; a comma-joined type is one value."""
     rows = stops.where(F.col("search_conducted") & F.col("search_type").isNotNull())

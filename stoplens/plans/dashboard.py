@@ -13,13 +13,16 @@ then reads only that small result.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stoplens.plans.reports import EXTRA_SPECS, SPECS, GroupedReport, dimension, measure_input, summed_measure
+from stoplens.runtime import finished_folders
 
 # Everything the dashboard publishes besides the metrics row, in display order.
 PUBLISHED = ["violation_counts", "gender_counts", *SPECS]
@@ -50,12 +53,16 @@ def grouped_measures(stops: DataFrame, specs: dict[str, GroupedReport]) -> tuple
     Rows are tagged with `_set`, the grouping id of the grouping they belong to.
     Each row's measure inputs (0/1 hits, minutes) are computed once, before
     Spark repeats the row for every grouping, so the repeated work is only
-    hashing keys and adding small integers.
+    hashing keys and adding small integers. Plates are only grouped to count drug
+    stops and searches, so stops with neither share the NULL plate, to which they add
+    nothing, instead of making a group for almost every vehicle.
     """
     sets = _unique(spec.keys for spec in specs.values())
     dims = _unique(d for keys in sets for d in keys)
     measures = _unique(m for spec in specs.values() for m in spec.measures)
-    base = stops.select(*[dimension(d) for d in dims], *[measure_input(m) for m in measures])
+    flagged = F.col("drugs_related_stop") | F.col("search_conducted")
+    slim = stops.withColumn("vehicle_number", F.when(flagged, F.col("vehicle_number")))
+    base = slim.select(*[dimension(d) for d in dims], *[measure_input(m) for m in measures])
     grouped = base.groupingSets([[F.col(d) for d in keys] for keys in sets], *[F.col(d) for d in dims]).agg(
         *[summed_measure(m) for m in measures], F.grouping_id().alias("_set")
     )
@@ -76,7 +83,7 @@ def dashboard_outputs(stops: DataFrame, snapshot_path: str | None = None) -> dic
     if snapshot_path is None:
         snapshot = grouped.checkpoint(eager=True)
     else:
-        grouped.write.mode("overwrite").partitionBy("_set").parquet(snapshot_path)
+        grouped.write.partitionBy("_set").parquet(snapshot_path)
         snapshot = stops.sparkSession.read.schema(grouped.schema).parquet(snapshot_path)
     outputs = {}
     for name, spec in specs.items():
@@ -88,16 +95,45 @@ def dashboard_outputs(stops: DataFrame, snapshot_path: str | None = None) -> dic
 def dashboard_refresh(spark: SparkSession, stops: DataFrame, publish_path: str, parallelism: int = 4) -> DataFrame:
     """Publish the chart data and the twenty reports under `publish_path`, and return the metrics.
 
-    Each output is written to `<publish_path>/<name>` as one sorted file (every
-    output is an aggregate, so it is small); the metrics row is published as
-    `dashboard_metrics`, and the grouped counts they were all finished from as
-    `_groups`. Outputs are written by `parallelism` concurrent Spark jobs.
+    `publish_path` must be new. Each output is written to `<publish_path>/<name>`;
+    the metrics row is published as `dashboard_metrics`, and the grouped counts they
+    were all finished from as `_groups`. Outputs are written by `parallelism`
+    concurrent Spark jobs.
     """
     outputs = dashboard_outputs(stops, f"{publish_path}/_groups")
 
     def publish(name: str) -> None:
-        outputs[name].coalesce(1).write.mode("overwrite").parquet(f"{publish_path}/{name}")
+        outputs[name].write.parquet(f"{publish_path}/{name}")
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         list(pool.map(publish, [*PUBLISHED, "dashboard_metrics"]))
     return spark.read.parquet(f"{publish_path}/dashboard_metrics")
+
+
+def publish_dashboard(spark: SparkSession, stops: DataFrame, target: str) -> DataFrame:
+    """Publish all 23 dashboard results under `target` and list them: `output_name`, `output_rows`, `location`.
+
+    Every publication gets its own sub-folder and ends with its list, so people who
+    read an earlier one aren't disturbed and a broken-off one is never found.
+    `published_dashboard` gives the list of the newest, which replaces those before.
+    """
+    folder = f"{target.rstrip('/')}/published={time.time_ns()}"
+    dashboard_refresh(spark, stops, folder)
+
+    def entry(name: str) -> DataFrame:
+        location = f"{folder}/{name}"
+        rows = spark.read.parquet(location).agg(F.count(F.lit(1)).alias("output_rows"))
+        return rows.select(F.lit(name).alias("output_name"), "output_rows", F.lit(location).alias("location"))
+
+    entries = reduce(DataFrame.unionAll, map(entry, ["dashboard_metrics", *PUBLISHED]))
+    entries.coalesce(1).write.parquet(f"{folder}/contents")
+    return published_dashboard(spark, target)
+
+
+def published_dashboard(spark: SparkSession, target: str) -> DataFrame:
+    """The list of results last published under `target`."""
+    finished = finished_folders(spark, f"{target.rstrip('/')}/published=*/contents")
+    if not finished:
+        raise FileNotFoundError(f"no dashboard has been published under {target}")
+    newest = max(finished, key=lambda path: int(path.split("/")[-2].partition("=")[2]))
+    return spark.read.parquet(newest)

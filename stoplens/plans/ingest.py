@@ -5,10 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stoplens.operators.cleaning import clean_normalized, collect_raw_stats, normalized_raw, observe_raw_stats
 from stoplens.operators.profiling import stop_log_rejects
-from stoplens.schema import LEDGER_DATABASE, LEDGER_TABLE
+from stoplens.runtime import fresh_dir
+from stoplens.schema import LEDGER_COLUMNS, LEDGER_DATABASE, LEDGER_TABLE, STOP_COLUMNS
 from stoplens.sources.catalog import replace_ledger_table
 from stoplens.sources.files import number_rows, read_stop_csv
 
@@ -34,8 +36,8 @@ def ingest_stop_log(
 
     Values that cannot be read (dates, times, ages, flags) still load, as NULL
     or the imputed age; when `quarantine_path` is given they are also written
-    there, apart from the ledger, so that a data owner can fix them. Rejects
-    never stop the load. A rerun replaces the ledger rather than appending.
+    there, to a new folder apart from the ledger, so that a data owner can fix
+    them. Rejects never stop the load. A rerun replaces the ledger rather than appending.
 
     The raw log is read twice: once to gather the column statistics (which
     columns are empty, the median age), and once to load. When a quarantine is
@@ -47,7 +49,7 @@ def ingest_stop_log(
         stats = collect_raw_stats(normalized)
     else:
         observed, observed_stats = observe_raw_stats(normalized)
-        stop_log_rejects(observed, row_number).write.mode("overwrite").parquet(quarantine_path)
+        stop_log_rejects(observed, row_number).write.parquet(quarantine_path)
         stats = observed_stats()
     stops = clean_normalized(normalized, stats, row_number)
     name = replace_ledger_table(spark, stops, database, table, database_location)
@@ -61,12 +63,26 @@ def ingest_stop_csv(
     table: str = LEDGER_TABLE,
     database_location: str | None = None,
     quarantine_path: str | None = None,
-    multi_line: bool = False,
+    multi_line: bool = True,
 ) -> IngestResult:
     """Load CSV stop-log exports (a file or a folder of files) into the ledger table.
 
     Columns are read by header name as text; rows are numbered in file order
-    (files by path), which gives the ledger ids and the `VEH<row>` plates.
+    (files by path), which gives the ledger ids and the `VEH<row>` plates. The text
+    is parsed once, into a Parquet copy in the shared folder that later steps read.
     """
-    raw = number_rows(read_stop_csv(spark, path, multi_line), "source_row")
+    copy = fresh_dir(spark, "stop-csv")
+    read_stop_csv(spark, path, multi_line).write.parquet(copy)
+    raw = number_rows(spark.read.parquet(copy), "source_row")
     return ingest_stop_log(spark, raw, database, table, database_location, quarantine_path, "source_row")
+
+
+def append_events(spark: SparkSession, events: DataFrame, ledger_table: str) -> None:
+    """Append each distinct event of a stop feed to the ledger table, numbered after its present rows."""
+    copy = fresh_dir(spark, "feed-stops")
+    distinct = events.dropDuplicates(["event_id"]).select(*STOP_COLUMNS)
+    slot = F.monotonically_increasing_id()
+    distinct.select("*", F.spark_partition_id().alias("task"), slot.alias("slot")).write.parquet(copy)
+    last = spark.table(ledger_table).agg(F.max("id")).first()[0] or 0
+    numbered = number_rows(spark.read.parquet(copy), "id", ["task"], last + 1)
+    numbered.select(*LEDGER_COLUMNS).write.insertInto(ledger_table)

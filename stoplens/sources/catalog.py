@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from stoplens.schema import LEDGER_COLUMNS, LEDGER_DATABASE, LEDGER_SCHEMA, LEDGER_TABLE
 
 
-def _ddl() -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in LEDGER_SCHEMA.fields)
+def _ddl(extra: StructType) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in [*LEDGER_SCHEMA, *extra])
 
 
 def replace_ledger_table(
@@ -17,9 +20,12 @@ def replace_ledger_table(
     database: str = LEDGER_DATABASE,
     table: str = LEDGER_TABLE,
     database_location: str | None = None,
+    extra_columns: Sequence[str] = (),
 ) -> str:
     """Create the database if absent, drop and recreate the ledger table, and load every row.
 
+    The table has the ledger's columns, then `extra_columns` of `stops`.
+
     The load is a single insert, so its rows appear in one job commit. Running
     it again after a failure replaces the table; it never appends. Returns the
     qualified table name.
@@ -28,8 +34,8 @@ def replace_ledger_table(
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{location}")
     name = f"`{database}`.`{table}`"
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} ({_ddl()}) USING parquet")
-    stops.select(*LEDGER_COLUMNS).write.insertInto(name, overwrite=True)
+    spark.sql(f"CREATE TABLE {name} ({_ddl(stops.select(*extra_columns).schema)}) USING parquet")
+    stops.select(*LEDGER_COLUMNS, *extra_columns).write.insertInto(name, overwrite=True)
     return f"{database}.{table}"
 
 

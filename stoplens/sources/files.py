@@ -2,51 +2,70 @@
 
 from __future__ import annotations
 
+import csv
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stoplens.schema import RAW_REQUIRED_COLUMNS
+
+
+def _headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The files at `path` by their header, of which only the first line is read. Empty files are left out."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    files: dict[tuple[str, ...], list[str]] = {}
+    for name in sorted(spark.read.text(path).inputFiles()):
+        file = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(name))
+        lines = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(file.getFileSystem(conf).open(file), "UTF-8"))
+        line = lines.readLine()
+        lines.close()
+        if line:
+            header = tuple(next(csv.reader([line.removeprefix("\ufeff")])))
+            files.setdefault(header, []).append(file.toString())
+    return files
+
 
-def read_stop_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Read headed CSV stop logs with every column as text, bound by header name.
+def read_stop_csv(
+    spark: SparkSession, path: str, multi_line: bool = True, columns: Sequence[str] = RAW_REQUIRED_COLUMNS
+) -> DataFrame:
+    """The given columns of headed CSV stop logs as text, with `file`, `block` and `slot`, the row's place.
 
-    No schema is imposed: a CSV schema binds by position, and an export's
-    column order and extra columns are not known in advance. All files of `path`
-    must have the same header; one that differs is an error, as its values would
-    land in other columns. `multi_line` allows quoted line breaks but makes each
-    file a single task.
+    Values belong to the column that their own file's header names, so files may order
+    their columns differently and have more of them; a file that lacks one is an error.
+    `multi_line` allows line breaks in quoted fields but makes each file a single
+    task; exports without them can be read in blocks.
     """
-    return (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("inferSchema", False)
-        .option("enforceSchema", False)
-        .option("multiLine", multi_line)
-        .csv(path)
-    )
-
-
-def number_rows(raw: DataFrame, name: str = "source_row") -> DataFrame:
-    """Add `name`, the 0-based position of each row in file order (files by path, then offset).
-
-    Rows are tagged with their file, the start of their block and a
-    monotonically increasing id, which is consecutive within a block. Only the
-    per-block counts are gathered and summed into offsets, so no task ever holds
-    more than one block, and the offsets table has one row per block. Should the
-    files be split differently between counting and numbering, the job fails rather
-    than lose rows.
+    parts = []
+    for header, names in _headers(spark, path).items():
+        lacking = [c for c in columns if c not in header]
+        if lacking:
+            raise ValueError(f"{names[0]} lacks the columns {lacking}")
+        reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
+        parts.append(
+            reader.csv(names).select(
+                *columns,
+                F.col("_metadata.file_path").alias("file"),
+                F.col("_metadata.file_block_start").alias("block"),
+                F.monotonically_increasing_id().alias("slot"),
+            )
+        )
+    if not parts:
+        raise ValueError(f"{path} has no CSV file with a header")
+    return reduce(DataFrame.unionByName, parts)
+
+
+def number_rows(stored: DataFrame, name: str = "source_row", blocks: Sequence[str] = ("file", "block"), first: int = 0) -> DataFrame:
+    """Replace `blocks` and `slot` by `name`, the row's position counted from `first`.
+
+    Blocks follow each other in the order of the columns `blocks`; within one, `slot`
+    counts up without gaps. Only the number of rows of each block is gathered. `stored`
+    must be read from a written table: slots may change whenever they are computed anew.
     """
-    tagged = raw.select(
-        "*",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_mono"),
-    )
-    blocks = tagged.groupBy("_file", "_block").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first")
-    )
-    before = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select("_file", "_block", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    numbered = tagged.join(offsets, ["_file", "_block"], "left")
-    offset = F.coalesce("_offset", F.raise_error(F.lit("files were split differently while rows were numbered")).cast("long"))
-    position = (offset + F.col("_mono") - F.col("_first")).cast("long")
-    return numbered.withColumn(name, position).drop("_file", "_block", "_mono", "_first", "_offset")
+    sizes = stored.groupBy(*blocks).agg(F.count(F.lit(1)).alias("_rows"), F.min("slot").alias("_first"))
+    before = Window.orderBy(*blocks).rowsBetween(Window.unboundedPreceding, -1)
+    offset = F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first") + F.lit(first)
+    offsets = sizes.select(*blocks, offset.alias("_offset"))
+    numbered = stored.join(offsets, list(blocks))
+    return numbered.withColumn(name, F.col("slot") + F.col("_offset")).drop(*blocks, "slot", "_offset")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from stoplens.plans import metrics, reports
-from stoplens.plans.dashboard import PUBLISHED, dashboard_outputs, dashboard_refresh
+from stoplens.plans.dashboard import PUBLISHED, dashboard_outputs, dashboard_refresh, publish_dashboard
 from stoplens.schema import LEDGER_SCHEMA
 from stoplens.sources.tables import read_ledger
 
@@ -42,3 +42,15 @@ def test_empty_ledger_publishes_zeros_and_empty_reports(spark, tmp_path):
     got = dashboard_refresh(spark, stops, str(tmp_path / "empty"))
     assert [tuple(r) for r in got.collect()] == [(0, 0, 0, 0, 0)]
     assert spark.read.parquet(str(tmp_path / "empty" / "top_drug_vehicles")).count() == 0
+
+
+def test_publishing_again_replaces_the_list(spark, data_root, tmp_path):
+    target = str(tmp_path / "target")
+    publish_dashboard(spark, spark.createDataFrame([], LEDGER_SCHEMA), target)
+    stops = read_ledger(spark, f"{data_root}/odd")
+    listed = publish_dashboard(spark, stops, target).collect()
+    assert {r.output_name for r in listed} == set(STANDALONE) and len({r.location for r in listed}) == len(listed) == 23
+    for entry in listed:
+        want = [tuple(r) for r in STANDALONE[entry.output_name](stops).collect()]
+        assert entry.location.startswith(target) and entry.output_rows == len(want)
+        assert sorted(map(str, want)) == sorted(str(tuple(r)) for r in spark.read.parquet(entry.location).collect())

@@ -7,12 +7,15 @@ import csv
 import pytest
 from pyspark.sql import functions as F
 
+from stoplens import jobs
 from stoplens.operators.cleaning import clean_stops
+from stoplens.plans import reports
+from stoplens.plans.consolidation import consolidate_ledger
 from stoplens.plans.ingest import ingest_stop_log
-from stoplens.schema import LEDGER_COLUMNS, LEDGER_SCHEMA
+from stoplens.schema import LEDGER_COLUMNS, LEDGER_SCHEMA, STOP_COLUMNS
 from stoplens.sources import catalog, jdbc
 from stoplens.sources.files import number_rows, read_stop_csv
-from stoplens.sources.tables import read_ledger, read_stop_log
+from stoplens.sources.tables import read_ledger, read_stop_log, table_path
 
 
 def rows(df):
@@ -36,30 +39,32 @@ def test_csv_rows_are_numbered_in_file_order_across_blocks(spark, tmp_path):
     previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
-        raw = read_stop_csv(spark, str(folder))
+        raw = read_stop_csv(spark, str(folder), multi_line=False, columns=["violation"])
         assert raw.rdd.getNumPartitions() > 3
-        got = rows(number_rows(raw).select("source_row", "violation"))
+        raw.write.parquet(str(tmp_path / "copy"))
+        got = rows(number_rows(spark.read.parquet(str(tmp_path / "copy"))).select("source_row", "violation"))
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert sorted(got) == expected
 
 
-def test_csv_files_with_another_column_order_are_an_error(spark, tmp_path):
+def test_csv_values_belong_to_their_own_files_columns(spark, tmp_path):
     folder = tmp_path / "mixed"
     folder.mkdir()
-    (folder / "a.csv").write_text("stop_date,violation\n2020-01-01,DUI\n")
-    (folder / "b.csv").write_text("violation,stop_date\nSpeeding,2020-01-02\n")
-    with pytest.raises(Exception, match="(?i)header"):
-        read_stop_csv(spark, str(folder)).select("violation", "stop_date").collect()
-    with pytest.raises(Exception, match="(?i)header"):
-        read_stop_csv(spark, str(folder)).select("violation").collect()
+    (folder / "a.csv").write_text('stop_date,violation\n2020-01-01,"DUI, ""second""\nline "\n')
+    (folder / "b.csv").write_text("note,violation,stop_date\nx,Speeding,2020-01-02\n")
+    (folder / "c.csv").write_text("")
+    got = read_stop_csv(spark, str(folder), columns=["stop_date", "violation"]).drop("file", "block", "slot")
+    assert rows(got) == [("2020-01-01", 'DUI, "second"\nline '), ("2020-01-02", "Speeding")]
+    with pytest.raises(ValueError, match="a.csv lacks the columns .'note'"):
+        read_stop_csv(spark, str(folder), columns=["note"])
 
 
 def test_ingest_replaces_the_table_and_quarantines_rejects(spark, data_root, tmp_path):
     raw = read_stop_log(spark, f"{data_root}/sf0.001")
     location, quarantine = str(tmp_path / "warehouse"), str(tmp_path / "quarantine")
-    for _ in range(2):
-        result = ingest_stop_log(spark, raw, database="ingest_test", database_location=location, quarantine_path=quarantine)
+    for folder in (str(tmp_path / "first"), quarantine):
+        result = ingest_stop_log(spark, raw, database="ingest_test", database_location=location, quarantine_path=folder)
     table = spark.table(result.ledger_table)
     assert table.count() == raw.count()
     assert table.schema == LEDGER_SCHEMA or [f.dataType for f in table.schema] == [f.dataType for f in LEDGER_SCHEMA]
@@ -106,3 +111,20 @@ def test_csv_ingest_loads_the_golden_log(spark, tmp_path):
     assert sorted(got) == list(range(1, 10))
     assert got[3]["vehicle_number"] == "VEH2" and got[5]["driver_age"] == 27
     assert spark.read.parquet(str(tmp_path / "q")).count() == 0
+
+
+def test_a_report_on_the_loaded_log_includes_the_feed(spark, data_root):
+    tables = f"{data_root}/odd"
+    got = jobs.load_and_report(spark, tables, "demographics_by_country")
+    feed = spark.read.parquet(table_path(tables, "stop_feed")).dropDuplicates(["event_id"])
+    log = clean_stops(read_stop_log(spark, tables))
+    both = log.select(*STOP_COLUMNS).unionByName(feed.select(*STOP_COLUMNS))
+    assert rows(got) == rows(reports.run_report(both, "demographics_by_country"))
+    ids = sorted(r.id for r in spark.table("traffic_stops.reported_logs").select("id").collect())
+    last, added = log.agg(F.max("id")).first()[0], feed.count()
+    assert ids[-added:] == list(range(last + 1, last + 1 + added)) and len(set(ids)) == len(ids)
+
+
+def test_consolidating_twice_changes_nothing_more(spark, data_root):
+    once = consolidate_ledger(read_ledger(spark, f"{data_root}/odd")).checkpoint()
+    assert rows(consolidate_ledger(once).drop("times_recorded")) == rows(once.drop("times_recorded"))

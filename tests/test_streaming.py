@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stoplens import jobs
 from stoplens.plans import metrics, reports
 from stoplens.sources.tables import read_ledger, table_path
-from stoplens.streaming import ledger_feed, live
+from stoplens.streaming import ledger_feed, live, vehicle_lookup
 
 
 def rows(df):
@@ -139,3 +139,17 @@ def test_another_application_resumes(spark, feed_parts, tmp_path):
     # Two files in the first run and one in the second, each run with one batch that continues the numbering.
     results = checkpoints.glob("live/live-metrics-*/0/result/batch_id=*")
     assert sorted(p.name for p in results) == ["batch_id=0", "batch_id=1"]
+
+
+def test_vehicle_lookups_are_delivered_once(spark, small_tables, feed_parts, tmp_path):
+    folder, parts = feed_parts
+    ledger = read_ledger(spark, small_tables)
+    for run in range(2):
+        feed = live.read_feed(spark, str(folder), max_files_per_trigger=1)
+        records = str(tmp_path / f"records-{run}")
+        vehicle_lookup.start_vehicle_lookup(spark, feed, ledger, str(tmp_path / "state"), records).awaitTermination()
+        got = vehicle_lookup.read_lookups(spark, str(tmp_path / "state"))
+        want = vehicle_lookup.look_up(distinct_feed(spark, folder), vehicle_lookup.vehicle_records(ledger))
+        assert rows(got) == rows(want)
+        pq.write_table(parts[0], folder / "a-late.parquet")
+        pq.write_table(parts[2], folder / "b-resent.parquet")
