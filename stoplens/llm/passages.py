@@ -31,6 +31,9 @@ MIN_WORDS, SIMILARITY = 50, 0.8
 # Price of a skipped word on either side, against 1 for each match, and the longest gap that is bridged.
 GAP_PRICE, MAX_GAP = 0.01, 40
 
+# Bits of the bitmap that tells which documents may have passages, and of each of its parts (set by Spark).
+ID_BITS, BITMAP_BITS = 1 << 27, 1 << 15
+
 WORD = re.compile(rb"[^ \t-\r]+")
 
 
@@ -169,8 +172,9 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     chained = saved(
         matched.mapInPandas(chain, "doc_id long, source_id long, places array<int>, source_places array<int>"), "chains"
     )
-    texts = documents.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))
     wanted = chained.select("doc_id").union(chained.select("source_id")).distinct()
+    likely, _ = split_by_ids(documents.select("doc_id", "text"), wanted)
+    texts = likely.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))
     texts = saved(texts.join(wanted, texts["id"] == wanted["doc_id"], "left_semi").dropDuplicates(["id"]), "chained-texts")
     pairs = chained.join(texts.toDF("doc_id", "text"), "doc_id").join(texts.toDF("source_id", "source_text"), "source_id")
 
@@ -203,6 +207,22 @@ def cut_words(text: str, spans: list[tuple[int, int]]) -> str:
     return b"".join([*out, data[at:]]).decode()
 
 
+def split_by_ids(documents: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`documents` that may have one of `ids` (a column `doc_id`), and those that surely have none.
+
+    The ids are hashed to a bitmap of `ID_BITS` bits, 16 MB at most however many ids
+    there are, so that it can be sent to all tasks and no document has to be shuffled.
+    """
+    slot = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(ID_BITS))
+    place = F.pmod(slot, F.lit(BITMAP_BITS)).cast("int")
+    part = F.floor(slot / BITMAP_BITS)
+    bitmaps = saved(ids.groupBy(part.alias("_part")).agg(F.bitmap_construct_agg(place.cast("long")).alias("_bits")), "id-bitmaps")
+    tested = documents.join(F.broadcast(bitmaps), part == F.col("_part"), "left")
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    hit = F.coalesce(F.getbit(byte, F.pmod(place, F.lit(8))) == 1, F.lit(False))
+    return tuple(tested.filter(kept).select(*[documents[c] for c in documents.columns]) for kept in (hit, ~hit))
+
+
 def without_repeats(documents: DataFrame, passages: DataFrame) -> DataFrame:
     """`documents` with every repeated passage cut from all but its first document.
 
@@ -211,11 +231,12 @@ def without_repeats(documents: DataFrame, passages: DataFrame) -> DataFrame:
     """
     spans = passages.groupBy(F.col("doc_id").alias("_cut_id")).agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
     cut = F.udf(lambda text, spans: text and cut_words(text, [(s["start"], s["end"]) for s in spans]), "string")
-    joined = documents.join(spans, documents["doc_id"] == F.col("_cut_id"), "left")
+    likely, others = split_by_ids(documents, passages.select("doc_id"))
+    joined = likely.join(spans, likely["doc_id"] == F.col("_cut_id"), "left")
     touched = F.col("_spans").isNotNull() & F.col("text").isNotNull()
     changed = joined.withColumn("text", F.when(touched, cut(F.when(touched, F.col("text")), "_spans")).otherwise(F.col("text")))
     changed = changed.filter(~touched | (F.length(F.trim("text")) > 0))
     if "n_chars" in documents.columns:
         kind = documents.schema["n_chars"].dataType
         changed = changed.withColumn("n_chars", F.when(touched, F.length("text").cast(kind)).otherwise(F.col("n_chars")))
-    return changed.select(*documents.columns)
+    return changed.select(*documents.columns).unionByName(others)

@@ -48,3 +48,13 @@ def test_planted_passages_are_found_and_cut(spark):
     assert left[3].n_chars == len(left[3].text) and left[3].start == "x"
     assert left[100].text == rows[12][1] and left[200].text is None
     assert p.repeated_passages(documents.limit(0)).count() == 0
+
+
+def test_documents_are_split_by_id_without_losing_one(spark):
+    documents = spark.createDataFrame([(i, "x") for i in [*range(-500, 500), 7, None]], "doc_id long, text string")
+    ids = documents.filter("doc_id % 3 = 0").select("doc_id")
+    likely, others = ([r.doc_id for r in part.collect()] for part in p.split_by_ids(documents, ids))
+    assert len(likely) + len(others) == 1002 and {i for i in range(-500, 500) if i % 3 == 0} <= set(likely)
+    assert len(likely) < 350
+    likely, others = p.split_by_ids(documents, ids.limit(0))
+    assert likely.count() == 0 and others.count() == 1002
