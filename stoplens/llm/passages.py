@@ -4,13 +4,14 @@ Documents are sampled for seeds: of each window of word k-mers the one with the
 smallest hash, so that any long enough common run has a common seed. Every seed is
 matched with its first occurrence only, which keeps the number of matches below
 the number of seeds however often a passage repeats. The matches between two
-documents are chained in rising order on both sides; a chain pays for its gaps, and
-its best predecessor comes from a Fenwick tree. Chains are then aligned word by word.
+documents are chained in rising order on both sides; a chain pays for its gaps and
+ends at a long one. Chains are then aligned word by word.
 """
 
 from __future__ import annotations
 
 import re
+from collections import deque
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 
@@ -83,30 +84,27 @@ def seed_table(documents: DataFrame) -> DataFrame:
 
 
 def chains(matches: list[tuple[int, int]]) -> Iterator[list[tuple[int, int]]]:
-    """Chains of matches (place here, place there), the best first; each match is in at most one."""
+    """Chains of matches (place here, place there), the best first; each match is in at most one.
+
+    Only matches within `MAX_GAP` words on both sides follow each other, so that
+    passages further apart have chains of their own.
+    """
     matches = sorted(set(matches))
-    rank = {there: i + 1 for i, there in enumerate(sorted({m[1] for m in matches}))}
-    tree: list[tuple[float, int]] = [(-1.0, -1)] * (len(rank) + 1)  # best (score + price of its place, match) of a prefix
-    score, before, waiting = [0.0] * len(matches), [-1] * len(matches), []
+    score, before, added = [1.0] * len(matches), [-1] * len(matches), 0
+    near: dict[int, deque[tuple[float, int]]] = {}  # by place there: score + price of the place here, match; falling
     for i, (here, there) in enumerate(matches):
-        if waiting and matches[waiting[0]][0] < here:  # matches at one place here cannot follow each other
-            for j in waiting:
-                entry, at = (score[j] + GAP_PRICE * sum(matches[j]), j), rank[matches[j][1]]
-                while at < len(tree):
-                    tree[at] = max(tree[at], entry)
-                    at += at & -at
-            waiting = []
-        best, at = (-1.0, -1), rank[there] - 1
-        while at:
-            best = max(best, tree[at])
-            at -= at & -at
-        gain = best[0] - GAP_PRICE * (here + there)
-        if best[1] >= 0 and gain > 0:
-            previous = matches[best[1]]
-            if max(here - previous[0], there - previous[1]) <= MAX_GAP:
-                score[i], before[i] = gain, best[1]
-        score[i] += 1
-        waiting.append(i)
+        while matches[added][0] < here:  # matches at one place here cannot follow each other
+            entry, queue = (score[added] + GAP_PRICE * matches[added][0], added), near.setdefault(matches[added][1], deque())
+            while queue and queue[-1] < entry:
+                queue.pop()
+            queue.append(entry)
+            added += 1
+        for place in range(there - MAX_GAP, there):
+            if queue := near.get(place):
+                while queue and matches[queue[0][1]][0] < here - MAX_GAP:
+                    queue.popleft()
+                if queue and (gain := 1 + queue[0][0] - GAP_PRICE * (here + there - place)) > score[i]:
+                    score[i], before[i] = gain, queue[0][1]
     used = [False] * len(matches)
     for i in sorted(range(len(matches)), key=score.__getitem__, reverse=True):
         chain = []

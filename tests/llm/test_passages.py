@@ -9,17 +9,32 @@ from stoplens.llm import passages as p
 
 def test_best_chain_equals_the_quadratic_one():
     rng = random.Random(2)
-    for _ in range(200):
-        matches = sorted({(rng.randrange(60), rng.randrange(60)) for _ in range(rng.randint(1, 25))})
-        best = []
+    for trial in range(400):
+        size = 60 if trial % 2 else 300
+        matches = {(rng.randrange(size), rng.randrange(size)) for _ in range(rng.randint(1, 25))}
+        for _ in range(trial % 4):  # passages
+            x, y = rng.randrange(size), rng.randrange(size)
+            matches |= {(x + i, y + i) for i in range(0, rng.randrange(70), 6)}
+        matches, best = sorted(matches), []
         for i, (x, y) in enumerate(matches):
-            steps = [best[j] - p.GAP_PRICE * (x - a + y - b) for j, (a, b) in enumerate(matches[:i]) if a < x and b < y]
+            steps = [
+                best[j] - p.GAP_PRICE * (x - a + y - b)
+                for j, (a, b) in enumerate(matches[:i]) if 0 < x - a <= p.MAX_GAP and 0 < y - b <= p.MAX_GAP
+            ]
             best.append(1 + max([0, *steps]))
         found = next(p.chains(matches))
         assert all(a[0] < b[0] and a[1] < b[1] for a, b in zip(found, found[1:]))
         cost = sum(b[0] - a[0] + b[1] - a[1] for a, b in zip(found, found[1:]))
-        near = all(max(b[0] - a[0], b[1] - a[1]) <= p.MAX_GAP for a, b in zip(matches, matches[1:]))
-        assert not near or abs(len(found) - p.GAP_PRICE * cost - max(best)) < 1e-6 or max(best) < 2
+        assert all(max(b[0] - a[0], b[1] - a[1]) <= p.MAX_GAP for a, b in zip(found, found[1:]))
+        assert abs(len(found) - p.GAP_PRICE * cost - max(best)) < 1e-6
+
+
+def test_passages_far_apart_have_their_own_chains():
+    for gap in (60, 100, 300):
+        passages = [[(start + i, start + i) for i in range(0, 66, 6)] for start in (10, 80 + gap)]
+        assert sorted(p.chains(passages[0] + passages[1])) == passages
+    inserted = [(i + 60 * (i >= 300), i) for i in range(0, 996, 6)]
+    assert sorted(p.chains(inserted)) == [inserted[:50], inserted[50:]]
 
 
 def test_planted_passages_are_found_and_cut(spark):
