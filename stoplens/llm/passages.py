@@ -1,11 +1,10 @@
 """Passages that repeat across documents, also with small changes, by chaining shared word sequences.
 
-Documents are sampled for seeds: of each window of word k-mers the one with the
-smallest hash, so that any long enough common run has a common seed. Every seed is
-matched with its first occurrence only, which keeps the number of matches below
-the number of seeds however often a passage repeats. The matches between two
-documents are chained in rising order on both sides; a chain pays for its gaps and
-ends at a long one. Chains are then aligned word by word.
+Every word k-mer of a document is a seed, so that also passages whose unchanged runs
+are short have common seeds. Every seed is matched with its first occurrence only,
+which keeps the number of matches below the number of seeds however often a passage
+repeats. The matches between two documents are chained in rising order on both sides;
+a chain pays for its gaps and ends at a long one. Chains are then aligned word by word.
 """
 
 from __future__ import annotations
@@ -23,8 +22,8 @@ from pyspark.sql import functions as F
 
 from stoplens.llm.common import lower_words, saved
 
-# Words per k-mer, and k-mers per window of which one is a seed.
-KMER, WINDOW = 5, 12
+# Words per k-mer.
+KMER = 5
 
 # Words a passage has at least, and the part of them that must be equal.
 MIN_WORDS, SIMILARITY = 50, 0.8
@@ -32,6 +31,12 @@ MIN_WORDS, SIMILARITY = 50, 0.8
 # Price of a skipped word on either side, against 1 for each match, and the longest gap that is bridged.
 GAP_PRICE, MAX_GAP = 0.01, 40
 
+# Words between the first and the last match of a chain at least; its ends are extended word by word.
+MIN_SPAN = 11
+
+# Differences after which the end of a passage is no longer sought.
+LOST = 8
+
 # Bits of the bitmap that tells which documents may have passages, and of each of its parts (set by Spark).
 ID_BITS, BITMAP_BITS = 1 << 27, 1 << 15
 
@@ -49,7 +54,7 @@ class WordHashes(dict):
 
 
 def seeds(words: list[bytes], hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and positions of the sampled k-mers of a document."""
+    """Hashes and positions of the k-mers of a document."""
     count = len(words) - KMER + 1
     if count < 1:
         return np.empty(0, np.uint64), np.empty(0, np.int64)
@@ -58,14 +63,12 @@ def seeds(words: list[bytes], hashes: WordHashes) -> tuple[np.ndarray, np.ndarra
     for i in range(KMER):
         mixed = (mixed ^ each[i : i + count]) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(29)
-    windows = np.lib.stride_tricks.sliding_window_view(mixed, min(WINDOW, count))
-    places = np.unique(windows.argmin(1) + np.arange(len(windows)))
-    repeated = np.r_[False, mixed[1:] == mixed[:-1]][places]  # one word over and over
-    return mixed[places[~repeated]], places[~repeated]
+    places = np.flatnonzero(np.r_[True, mixed[1:] != mixed[:-1]])  # not one word over and over
+    return mixed[places], places
 
 
 def seed_table(documents: DataFrame) -> DataFrame:
-    """`seed`, `doc_id`, `place` for every sampled k-mer of `documents`."""
+    """`seed`, `doc_id`, `place` for every k-mer of `documents`."""
 
     def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
@@ -90,21 +93,26 @@ def chains(matches: list[tuple[int, int]]) -> Iterator[list[tuple[int, int]]]:
     passages further apart have chains of their own.
     """
     matches = sorted(set(matches))
-    score, before, added = [1.0] * len(matches), [-1] * len(matches), 0
-    near: dict[int, deque[tuple[float, int]]] = {}  # by place there: score + price of the place here, match; falling
+    score, before, added, most = [1.0] * len(matches), [-1] * len(matches), 0, 0.0
+    places = sorted({there for _, there in matches})
+    rank = {there: i for i, there in enumerate(places)}
+    near: list[deque[tuple[float, int]]] = [deque() for _ in places]  # score + price of the match's place, match; falling
     for i, (here, there) in enumerate(matches):
         while matches[added][0] < here:  # matches at one place here cannot follow each other
-            entry, queue = (score[added] + GAP_PRICE * matches[added][0], added), near.setdefault(matches[added][1], deque())
+            entry, queue = (score[added] + GAP_PRICE * sum(matches[added]), added), near[rank[matches[added][1]]]
             while queue and queue[-1] < entry:
                 queue.pop()
             queue.append(entry)
-            added += 1
-        for place in range(there - MAX_GAP, there):
-            if queue := near.get(place):
-                while queue and matches[queue[0][1]][0] < here - MAX_GAP:
-                    queue.popleft()
-                if queue and (gain := 1 + queue[0][0] - GAP_PRICE * (here + there - place)) > score[i]:
-                    score[i], before[i] = gain, queue[0][1]
+            most, added = max(most, entry[0]), added + 1
+        best, at = GAP_PRICE * (here + there), rank[there] - 1
+        while at >= 0 and places[at] >= there - MAX_GAP and best < most:  # none is better than `most`
+            queue = near[at]
+            while queue and matches[queue[0][1]][0] < here - MAX_GAP:
+                queue.popleft()
+            if queue and queue[0][0] > best:
+                best, before[i] = queue[0]
+            at -= 1
+        score[i] += best - GAP_PRICE * (here + there)
     used = [False] * len(matches)
     for i in sorted(range(len(matches)), key=score.__getitem__, reverse=True):
         chain = []
@@ -116,24 +124,63 @@ def chains(matches: list[tuple[int, int]]) -> Iterator[list[tuple[int, int]]]:
             yield chain[::-1]
 
 
-def align(here: list[bytes], there: list[bytes], chain: list[tuple[int, int]]) -> tuple[int, int, int, int, float]:
-    """Start and end of the passage on both sides, and the part of its words that are equal."""
-    (a, b), (c, d) = chain[0], chain[-1]
-    while a and b and here[a - 1] == there[b - 1]:
-        a, b = a - 1, b - 1
-    c, d = c + KMER, d + KMER
-    while c < len(here) and d < len(there) and here[c] == there[d]:
-        c, d = c + 1, d + 1
-    equal, x, y = 0, a, b
-    for m, n in [*chain, (c, d)]:
-        if m < x or n < y:
-            continue  # overlaps the run before it
-        if here[x:m] == there[y:n]:
-            equal += m - x
-        else:
-            equal += sum(run.size for run in SequenceMatcher(None, here[x:m], there[y:n], False).get_matching_blocks())
-        x, y = m, n
-    return a, c, b, d, equal / max(c - a, d - b, 1)
+def extend(here: list[bytes], there: list[bytes], x: int, y: int, step: int) -> tuple[int, int]:
+    """Ends of the passage that goes on from word gaps `x` and `y`, to the right (`step` 1) or left (-1).
+
+    Words may be changed, added or left out as long as `SIMILARITY` of the added part
+    stays equal. For each number of differences the furthest place on every diagonal is kept.
+    """
+    room, room_there = (len(here) - x, len(there) - y) if step > 0 else (x, y)
+    first, first_there = (x, y) if step > 0 else (x - 1, y - 1)
+    reach, differences, best, last, found = {0: 0}, 0, 0.0, 0, (0, 0)  # diagonal: place here less place there
+    while reach and differences <= last + LOST:
+        for diagonal, i in reach.items():
+            j = i - diagonal
+            while i < room and j < room_there and here[first + step * i] == there[first_there + step * j]:
+                i, j = i + 1, j + 1
+            reach[diagonal] = i
+            balance = max(i, j) - differences / (1 - SIMILARITY)
+            if balance > best - 1e-6 and i + j > sum(found):
+                best, last, found = balance, differences, (i, j)
+        following: dict[int, int] = {}
+        for diagonal, i in reach.items():
+            if max(i, i - diagonal) - differences / (1 - SIMILARITY) < best - LOST / (1 - SIMILARITY):
+                continue
+            for turn, at in ((0, i + 1), (1, i + 1), (-1, i)):  # changed, only here, only there
+                if at <= room and at - diagonal - turn <= room_there:
+                    following[diagonal + turn] = max(at, following.get(diagonal + turn, 0))
+        reach, differences = following, differences + 1
+    return x + step * found[0], y + step * found[1]
+
+
+def align(here: list[bytes], there: list[bytes], chain: list[tuple[int, int]]) -> Iterator[tuple[int, int, int, int, float]]:
+    """Start and end on both sides of the passages along a chain, and the part of their words that are equal.
+
+    A chain that is not similar enough as a whole is split where most words differ.
+    """
+    waiting = [chain]
+    while waiting:
+        chain = waiting.pop()
+        a, b = extend(here, there, *chain[0], -1)
+        c, d = extend(here, there, chain[-1][0] + KMER, chain[-1][1] + KMER, 1)
+        if c - a < MIN_WORDS:
+            continue
+        equal, x, y, worst, split = 0, a, b, 0, 0
+        for i, (m, n) in enumerate([*chain, (c, d)]):
+            if m < x or n < y:
+                continue  # overlaps the run before it
+            if here[x:m] == there[y:n]:
+                same = m - x
+            else:
+                same = sum(run.size for run in SequenceMatcher(None, here[x:m], there[y:n], False).get_matching_blocks())
+            if 0 < i < len(chain) and max(m - x, n - y) - same > worst:
+                worst, split = max(m - x, n - y) - same, i
+            equal, x, y = equal + same, m, n
+        similarity = equal / max(c - a, d - b)
+        if similarity >= SIMILARITY:
+            yield a, c, b, d, similarity
+        elif split:
+            waiting += [chain[:split], chain[split:]]
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:
@@ -162,13 +209,13 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for row in batch.itertuples():
-                for found in chains([(m["place"], m["source_place"]) for m in row.matches]):
-                    if found[-1][0] - found[0][0] + KMER + 2 * WINDOW + 2 * KMER >= MIN_WORDS:
-                        rows.append((row.doc_id, row.source_id, [x for x, _ in found], [y for _, y in found]))
+                found = chains([(m["place"], m["source_place"]) for m in row.matches])
+                if found := [c for c in found if c[-1][0] - c[0][0] >= MIN_SPAN]:
+                    rows.append((row.doc_id, row.source_id, [[x for x, _ in c] for c in found], [[y for _, y in c] for c in found]))
             yield pd.DataFrame(rows, columns=["doc_id", "source_id", "places", "source_places"])
 
     chained = saved(
-        matched.mapInPandas(chain, "doc_id long, source_id long, places array<int>, source_places array<int>"), "chains"
+        matched.mapInPandas(chain, "doc_id long, source_id long, places array<array<int>>, source_places array<array<int>>"), "chains"
     )
     wanted = chained.select("doc_id").union(chained.select("source_id")).distinct()
     likely, _ = split_by_ids(documents.select("doc_id", "text"), wanted)
@@ -181,11 +228,13 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
             rows = []
             for row in batch.itertuples():
                 here, there = (lower_words(t.encode("utf-8", "replace")) for t in (row.text, row.source_text))
-                if max(row.places) + KMER > len(here) or max(row.source_places) + KMER > len(there):
-                    continue  # another text under the same id
-                a, c, b, d, similarity = align(here, there, list(zip(row.places, row.source_places)))
-                if c - a >= MIN_WORDS and similarity >= SIMILARITY:
-                    rows.append((row.doc_id, a, c, row.source_id, b, d, similarity))
+                found: list[tuple[int, int, int, int, float]] = []
+                for places, source_places in zip(row.places, row.source_places):
+                    if places[-1] + KMER > len(here) or source_places[-1] + KMER > len(there):
+                        continue  # another text under the same id
+                    if not any(a <= places[0] and places[-1] < c and b <= source_places[0] and source_places[-1] < d for a, c, b, d, _ in found):
+                        found += align(here, there, list(zip(places.tolist(), source_places.tolist())))
+                rows += [(row.doc_id, a, c, row.source_id, b, d, similarity) for a, c, b, d, similarity in found]
             yield pd.DataFrame(rows, columns=["doc_id", "start", "end", "source_id", "source_start", "source_end", "similarity"])
 
     return pairs.mapInPandas(

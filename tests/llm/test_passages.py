@@ -65,6 +65,25 @@ def test_planted_passages_are_found_and_cut(spark):
     assert p.repeated_passages(documents.limit(0)).count() == 0
 
 
+def test_changed_passages_are_found_up_to_their_ends(spark):
+    rng = random.Random(11)
+    text = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    rows, expected = [], {}
+    for i in range(0, 80, 2):  # every sixth to tenth word changed
+        every, shared = 6 + i // 2 % 5, text(60)
+        changed = [f"other{j}" if j % every == every - 1 else word for j, word in enumerate(shared)]
+        rows += [(i, " ".join(text(80) + shared + text(50))), (i + 1, " ".join(text(30) + changed + text(50)))]
+        expected[i + 1] = [(30, 90 - (60 % every == 0))]
+    first, second = text(60), text(60)  # too far apart for one passage of enough equal words
+    rows += [(100, " ".join(first + text(35) + second)), (101, " ".join(first + text(35) + second))]
+    expected[101] = [(0, 60), (95, 155)]
+    got = {}
+    for row in p.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        assert row.similarity >= p.SIMILARITY
+        got.setdefault(row.doc_id, []).append((row.start, row.end))
+    assert {i: sorted(found) for i, found in got.items()} == expected
+
+
 def test_documents_are_split_by_id_without_losing_one(spark):
     documents = spark.createDataFrame([(i, "x") for i in [*range(-500, 500), 7, None]], "doc_id long, text string")
     ids = documents.filter("doc_id % 3 = 0").select("doc_id")
