@@ -65,6 +65,18 @@ def rank_desc(ratio: Column, keys: Sequence[str] = ()) -> Column:
     return F.rank().over(window).cast("long")
 
 
+def with_overall_rank(df: DataFrame, ratio: Column, name: str) -> DataFrame:
+    """`df` with the rank of `ratio` among all rows, as `rank_desc` gives it.
+
+    Rows are counted per distinct ratio first, so that only those counts meet in one task.
+    """
+    rated = df.withColumn("_ratio", ratio)
+    counts = rated.groupBy(F.col("_ratio").alias("_rate")).agg(F.count(F.lit(1)).alias("_n"))
+    up_to = F.sum("_n").over(Window.orderBy(F.col("_rate").desc()))
+    ranks = counts.select("_rate", (up_to - F.col("_n") + 1).cast("long").alias(name))
+    return rated.join(ranks, F.col("_ratio").eqNullSafe(F.col("_rate"))).drop("_ratio", "_rate")
+
+
 def sort_keys(order: Sequence[Column | str], tie_keys: Sequence[str]) -> list[Column]:
     """Sort columns followed by the group keys ascending with NULL first, for a stable order."""
     cols = [as_column(c) for c in order]

@@ -43,7 +43,7 @@ from stoplens.functions import (
     time_of_day,
     time_period,
 )
-from stoplens.operators.measures import count_where, present, rank_desc, running_total, share_within, sort_keys, top_k
+from stoplens.operators.measures import count_where, present, running_total, share_within, sort_keys, top_k, with_overall_rank
 
 # Age below which a driver counts as young in the young-driver report.
 YOUNG_AGE = 25
@@ -301,11 +301,8 @@ def _year_month_hour(groups: DataFrame) -> DataFrame:
 def _rate_ranks(groups: DataFrame) -> DataFrame:
     search_ratio = F.col("total_searches") / F.col("total_stops")
     arrest_ratio = F.col("total_arrests") / F.col("total_stops")
-    out = _enforcement(groups).select(
-        "*",
-        rank_desc(search_ratio).alias("search_rate_rank"),
-        rank_desc(arrest_ratio).alias("arrest_rate_rank"),
-    )
+    out = with_overall_rank(_enforcement(groups), search_ratio, "search_rate_rank")
+    out = with_overall_rank(out, arrest_ratio, "arrest_rate_rank")
     return _by_search_then_arrest(out)
 
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from stoplens.operators.cleaning import clean_stops
+from stoplens.operators.measures import with_overall_rank
 from stoplens.plans import metrics, prediction, reports
 from stoplens.sources.files import number_rows, read_stop_csv
 from tests.ledger_rows import requests
@@ -104,3 +106,15 @@ def test_prediction_tie_breaks_and_fallback(spark, stops):
     )
     got = rows(prediction.predict_stop_outcomes(reqs, stops).select("request_id", "matched_stops", "predicted_outcome", "predicted_violation"))
     assert sorted(got) == [(1, 2, "Arrest", "DUI"), (2, 0, "warning", "speeding")]
+
+
+def test_overall_ranks_bring_only_distinct_ratios_together(spark):
+    rows = spark.range(1000).selectExpr("id", "id % 4 AS hits")
+    ranked = with_overall_rank(rows, F.col("hits") / 10, "place")
+    assert {(r.hits, r.place) for r in ranked.collect()} == {(3, 1), (2, 251), (1, 501), (0, 751)} and ranked.count() == 1000
+
+
+def test_violations_are_ranked_from_counts_of_rates(stops):
+    plan = reports.violation_rate_ranks(stops)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    below = [plan[i + 1] for i, line in enumerate(plan) if "Window [sum(_n" in line]
+    assert len(below) >= 2 and all("Aggregate [_ratio" in line for line in below)
