@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from stoplens.llm import archives, decontamination, language, packing, passages, pitman_yor, quality, simhash, topk, wordpiece
+from stoplens.llm import archives, decontamination, language, packing, passages, pitman_yor, quality, simhash, topk, whitening, wordpiece
 from stoplens.runtime import fresh_dir
 from stoplens.sources.tables import read_table
 
@@ -44,14 +44,27 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def _finite_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The embeddings that are present and hold finite numbers only."""
+    return read_table(spark, tables_dir, "embeddings").filter(
+        "NOT exists(embedding, x -> x IS NULL OR isnan(x) OR abs(x) = double('infinity'))"
+    )
+
+
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five best inner products of every fiftieth embedding, on components scaled to whole numbers."""
-    whole = read_table(spark, tables_dir, "embeddings").filter(
-        "NOT exists(embedding, x -> x IS NULL OR isnan(x) OR abs(x) = double('infinity'))"
-    ).selectExpr("vec_id", "transform(embedding, x -> floor(256 * double(x))) AS values")
+    whole = _finite_embeddings(spark, tables_dir).selectExpr("vec_id", "transform(embedding, x -> floor(256 * double(x))) AS values")
     return topk.exact_top_k(whole, "vec_id % 50 = 0", k=5)
 
 
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding, in steps of 1/64, on the 32 leading principal components, scaled to variance 1."""
+    whole = _finite_embeddings(spark, tables_dir).selectExpr(
+        "vec_id", "transform(embedding, x -> floor(64 * double(x)) + 1000000) AS values"
+    )
+    return whitening.whiten(whole, components=32)
+
+
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page written to web archives and read back from them."""
     path = fresh_dir(spark, "archives")
