@@ -72,7 +72,7 @@ def _solved(main: np.ndarray, side: np.ndarray, shift: float, right: np.ndarray,
     for i in range(size - 1):
         lower, next_diagonal, next_upper = side[i], main[i + 1] - shift, side[i + 1] if i + 2 < size else 0.0
         if abs(diagonal) >= abs(lower):
-            pivot = diagonal or tiny
+            pivot = diagonal if abs(diagonal) > tiny else tiny
             factor = lower / pivot
             pivots.append(pivot), first.append(upper), second.append(0.0)
             values[i + 1] -= factor * values[i]

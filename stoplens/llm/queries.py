@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from stoplens.llm import archives, decontamination, language, packing, passages, pitman_yor, quality, simhash, topk, whitening, wordpiece
+from stoplens.llm import (
+    alignment, archives, decontamination, language, packing, passages, pitman_yor, quality, simhash, topk, whitening, wordpiece,
+)
 from stoplens.runtime import fresh_dir
 from stoplens.sources.tables import read_table
 
@@ -94,3 +96,9 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     scored = pitman_yor.score_documents(read_table(spark, tables_dir, "documents").withColumn("training", ~held_out))
     return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def aligned_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level tokenizer and of a SentencePiece model meet in every document."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    return alignment.align_tokenizers(read_table(spark, tables_dir, "documents"), *files)
