@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from stoplens.llm import (
-    alignment, archives, decontamination, language, packing, passages, pitman_yor, quality, simhash, topk, whitening, wordpiece,
+    alignment, archives, decontamination, language, packing, passages, pitman_yor, quality, simhash, topk, toxicity, whitening,
+    wordpiece,
 )
 from stoplens.runtime import fresh_dir
 from stoplens.sources.tables import read_table
@@ -102,3 +103,11 @@ def aligned_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of a byte-level tokenizer and of a SentencePiece model meet in every document."""
     files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
     return alignment.align_tokenizers(read_table(spark, tables_dir, "documents"), *files)
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How toxic every document is, learned from two thirds of the labelled ones."""
+    documents, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    lexicon = toxicity.train(documents.filter(~held_out), labels.filter(~held_out))
+    return toxicity.score_toxicity(documents, lexicon).select("doc_id", held_out.alias("held_out"), "score", "predicted")
