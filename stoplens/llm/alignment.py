@@ -38,12 +38,16 @@ _COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 
 def ranks(ends: Sequence[int], others: Sequence[int]) -> list[int]:
     """For each of the rising `ends`, how many of the rising `others` are smaller."""
-    found, place, last = [], 0, len(others)
+    found, place, size = [], 0, len(others)
     for end in ends:
-        step, limit = 1, place
-        while limit < last and others[limit] < end:
-            place, limit, step = limit + 1, limit + step, 2 * step
-        place = bisect_left(others, end, place, min(limit, last))
+        if place < size and others[place] < end:
+            place += 1
+            limit, step = place, 1
+            while limit < size and others[limit] < end:
+                place, step = limit + 1, 2 * step
+                limit += step
+            if place < limit:
+                place = bisect_left(others, end, place, min(limit, size))
         found.append(place)
     return found
 
