@@ -13,10 +13,12 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stoplens import runtime
 from stoplens.plans import breakdowns, consolidation, dashboard, ingest, metrics, prediction, reports
 from stoplens.operators import profiling
+from stoplens.schema import LEDGER_COLUMNS, LEDGER_TABLE
 from stoplens.sources import catalog, jdbc
 from stoplens.sources.tables import LEDGER, STOP_FEED, read_ledger, read_requests, read_stop_log, read_table, table_path
 from stoplens.streaming import ledger_feed, live, vehicle_lookup
@@ -494,7 +496,7 @@ def prediction_backtest(spark: SparkSession, tables_dir: str, cutoff: str = "202
 def _feed_state(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str, int]:
     """The feed's path, the lasting state folder of job `name` on it, and the feed's generation."""
     feed_path = table_path(tables_dir, STOP_FEED)
-    state = f"{runtime.lasting_dir(spark)}/live/{name}-{hashlib.sha1(feed_path.encode()).hexdigest()[:16]}"
+    state = f"{runtime.lasting_dir(spark)}/feeds/{name}-{hashlib.sha1(feed_path.encode()).hexdigest()[:16]}"
     return feed_path, state, live.feed_generation(spark, feed_path, f"{state}/files")
 
 
@@ -530,17 +532,25 @@ def live_metrics_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run_live(spark, tables_dir, live.live_metrics_by_country, "live-countries")
 
 
-def feed_to_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append every distinct feed event to the ledger's append folder; return the appended rows.
+def feed_to_ledger(spark: SparkSession, tables_dir: str, report: str | None = None) -> DataFrame:
+    """Append every distinct feed event to the ledger table; return the appended rows, or `report` on the whole table.
 
-    Running it again resumes from its checkpoint, so no event is appended twice.
+    The table starts with the stops of `stop_ledger`. Running the job again resumes
+    from its checkpoint, so no event is appended twice. A replaced ledger starts a new
+    table.
     """
     feed_path, state, generation = _feed_state(spark, tables_dir, "ledger-feed")
-    ledger_feed.start_feed_to_ledger(
-        spark, live.read_feed(spark, feed_path), read_ledger(spark, tables_dir),
-        f"{state}/appended", f"{state}/{generation}/checkpoint", generation,
-    ).awaitTermination()
-    return ledger_feed.read_appended(spark, f"{state}/appended")
+    ledger_generation = live.feed_generation(spark, table_path(tables_dir, LEDGER), f"{state}/ledger-files")
+    name = f"{LEDGER_TABLE}_{state.rpartition('-')[2]}_{ledger_generation}"
+    state = f"{state}/ledger-{ledger_generation}"
+    stops = read_ledger(spark, tables_dir).withColumn("event_id", F.lit(None).cast("long"))
+    table = catalog.open_ledger_table(
+        spark, f"{state}/table", stops, name, database_location=_database_location(spark), extra_columns=["event_id"]
+    )
+    ledger_feed.start_feed_to_ledger(spark, live.read_feed(spark, feed_path), table, state, generation).awaitTermination()
+    spark.catalog.refreshTable(table)
+    ledger = spark.table(table)
+    return reports.run_report(ledger, report) if report else ledger.where("event_id IS NOT NULL").select("event_id", *LEDGER_COLUMNS)
 
 
 def live_vehicle_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -71,9 +71,12 @@ def ingest_stop_csv(
     (files by path), which gives the ledger ids and the `VEH<row>` plates. The text
     is parsed once, into a Parquet copy in the shared folder that later steps read.
     """
-    copy = fresh_dir(spark, "stop-csv")
-    read_stop_csv(spark, path, multi_line).write.parquet(copy)
-    raw = number_rows(spark.read.parquet(copy), "source_row")
+    rows = read_stop_csv(spark, path, multi_line)
+    if not multi_line:
+        copy = fresh_dir(spark, "stop-csv")
+        rows.write.parquet(copy)
+        rows = spark.read.parquet(copy)
+    raw = number_rows(rows, "source_row")
     return ingest_stop_log(spark, raw, database, table, database_location, quarantine_path, "source_row")
 
 

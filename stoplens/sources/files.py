@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stoplens.schema import RAW_REQUIRED_COLUMNS
+from stoplens.sources.csv_records import read_csv_records
 
 
 def _headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
@@ -34,17 +35,19 @@ def read_stop_csv(
 
     Values belong to the column that their own file's header names, so files may order
     their columns differently and have more of them; a file that lacks one is an error.
-    `multi_line` allows line breaks in quoted fields but makes each file a single
-    task; exports without them can be read in blocks.
+    Files are read in blocks by many tasks. With `multi_line`, quoted fields may hold
+    line breaks; the files are then read twice and stored once, when this is called.
     """
     parts = []
     for header, names in _headers(spark, path).items():
         lacking = [c for c in columns if c not in header]
         if lacking:
             raise ValueError(f"{names[0]} lacks the columns {lacking}")
-        reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
+        if multi_line:
+            parts.append(read_csv_records(spark, names, header, columns))
+            continue
         parts.append(
-            reader.csv(names).select(
+            spark.read.option("header", True).option("escape", '"').csv(names).select(
                 *columns,
                 F.col("_metadata.file_path").alias("file"),
                 F.col("_metadata.file_block_start").alias("block"),

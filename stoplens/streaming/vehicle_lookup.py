@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stoplens.functions import is_arrest
 from stoplens.operators.measures import count_where, present
-from stoplens.streaming.live import new_events, store_events
+from stoplens.streaming.events import new_events
 
 LOOKUP_SCHEMA = (
     "event_id long, vehicle_number string, ledger_stops long, ledger_arrests long, "
@@ -60,7 +60,6 @@ def start_vehicle_lookup(
     def deliver(batch: DataFrame, batch_id: int) -> None:
         events = new_events(batch, batch_id, f"{state_path}/events")
         look_up(events, records).write.mode("overwrite").parquet(f"{state_path}/result/batch_id={batch_id}")
-        store_events(events.select("event_id", "sent_at", "sent_day"), batch_id, f"{state_path}/events")
 
     writer = feed.writeStream.foreachBatch(deliver).option("checkpointLocation", f"{state_path}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")

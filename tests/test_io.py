@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,6 +49,27 @@ def test_csv_rows_are_numbered_in_file_order_across_blocks(spark, tmp_path):
     assert sorted(got) == expected
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_file_is_read_by_many_tasks(spark, tmp_path, line_end):
+    rng = random.Random(6)
+    fields = ["", "x", "a,b", 'said "stop"', "two\nlines", "\r\n", '"', " y ", "é\n\n" * 30, "long " * 400, "\n" * 900, None]
+    records = [[str(i), *rng.choices(fields, weights=[9] * 8 + [2, 2, 1, 9], k=2)] for i in range(1500)]
+    path = tmp_path / "log.csv"
+    with open(path, "w", newline="") as file:
+        writer = csv.writer(file, lineterminator=line_end, quoting=csv.QUOTE_NOTNULL)
+        writer.writerow(["number", "violation", "note"])
+        writer.writerows(records)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        read = read_stop_csv(spark, str(path), columns=["note", "number"])
+        assert read.select("block").distinct().count() > 20
+        got = rows(number_rows(read).select("source_row", "number", "note"))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert sorted(got) == [(i, str(i), record[2] or None) for i, record in enumerate(records)]
+
+
 def test_csv_values_belong_to_their_own_files_columns(spark, tmp_path):
     folder = tmp_path / "mixed"
     folder.mkdir()
@@ -60,6 +82,20 @@ def test_csv_values_belong_to_their_own_files_columns(spark, tmp_path):
         read_stop_csv(spark, str(folder), columns=["note"])
 
 
+def test_a_failed_load_leaves_the_ledger(spark, data_root, tmp_path):
+    stops = read_ledger(spark, f"{data_root}/odd")
+    names = {"database": "swap_test", "database_location": str(tmp_path / "warehouse")}
+    table = catalog.replace_ledger_table(spark, stops, **names)
+    with pytest.raises(Exception, match="unreadable"):
+        catalog.replace_ledger_table(spark, stops.withColumn("violation", F.raise_error(F.lit("unreadable"))), **names)
+    assert rows(spark.table(table)) == rows(stops)
+    # The new rows may come from the table itself.
+    catalog.replace_ledger_table(spark, spark.table(table).where("id % 2 = 0"), **names)
+    assert rows(spark.table(table)) == rows(stops.where("id % 2 = 0"))
+    assert [t.name for t in spark.catalog.listTables("swap_test")] == ["police_logs"]
+    assert [p.name for p in (tmp_path / "warehouse").iterdir()] == ["police_logs"]
+
+
 def test_ingest_replaces_the_table_and_quarantines_rejects(spark, data_root, tmp_path):
     raw = read_stop_log(spark, f"{data_root}/sf0.001")
     location, quarantine = str(tmp_path / "warehouse"), str(tmp_path / "quarantine")

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import subprocess
 import sys
+import uuid
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from stoplens import jobs
 from stoplens.plans import metrics, reports
+from stoplens.schema import LEDGER_COLUMNS
+from stoplens.sources import catalog
 from stoplens.sources.tables import read_ledger, table_path
-from stoplens.streaming import ledger_feed, live, vehicle_lookup
+from stoplens.streaming import events, ledger_feed, live, vehicle_lookup
 
 
 def rows(df):
@@ -62,17 +67,24 @@ def test_live_view_counts_late_files_after_a_restart(spark, feed_parts, tmp_path
         pq.write_table(parts[2], folder / "b-resent.parquet")
 
 
-def test_feed_appends_each_event_once(spark, small_tables, feed_parts, tmp_path):
+@pytest.fixture()
+def ledger_table(spark, small_tables, tmp_path):
+    """A ledger table with an `event_id` column, filled from the stored ledger."""
+    stops = read_ledger(spark, small_tables).withColumn("event_id", F.lit(None).cast("long"))
+    name = f"feed_{uuid.uuid4().hex}"
+    return catalog.open_ledger_table(spark, str(tmp_path / "ledger"), stops, name, "feed_test", str(tmp_path / "wh"), ["event_id"])
+
+
+def test_feed_appends_each_event_once(spark, small_tables, feed_parts, ledger_table, tmp_path):
     folder, parts = feed_parts
     ledger = read_ledger(spark, small_tables)
     highest = ledger.agg(F.max("id")).first()[0]
-    appended = str(tmp_path / "appended")
 
     def run(generation):
         feed = live.read_feed(spark, str(folder), max_files_per_trigger=1)
-        checkpoint = str(tmp_path / f"checkpoint-{generation}")
-        ledger_feed.start_feed_to_ledger(spark, feed, ledger, appended, checkpoint, generation).awaitTermination()
-        out = ledger_feed.read_appended(spark, appended)
+        ledger_feed.start_feed_to_ledger(spark, feed, ledger_table, str(tmp_path / "state"), generation).awaitTermination()
+        spark.catalog.refreshTable(ledger_table)
+        out = spark.table(ledger_table).where("event_id IS NOT NULL").select("event_id", *LEDGER_COLUMNS)
         assert rows(out.drop("id")) == rows(distinct_feed(spark, folder).select(*out.drop("id").columns))
         ids = sorted(r.id for r in out.select("id").collect())
         assert ids == list(range(highest + 1, highest + 1 + len(ids)))
@@ -84,22 +96,56 @@ def test_feed_appends_each_event_once(spark, small_tables, feed_parts, tmp_path)
     assert set(first) < set(second)
     assert run(1) == second  # the same events from a replaced feed
 
-    full = ledger_feed.ledger_with_appends(spark, ledger, appended)
+    full = spark.table(ledger_table)
+    assert rows(full.where("event_id IS NULL").select(*LEDGER_COLUMNS)) == rows(ledger.select(*LEDGER_COLUMNS))
     counted = reports.yearly_stops_by_country(full).agg(F.sum("total_stops")).first()[0]
     assert counted > reports.yearly_stops_by_country(ledger).agg(F.sum("total_stops")).first()[0]
 
 
-def test_a_batch_run_again_changes_nothing(spark, feed_parts, tmp_path):
+@pytest.mark.parametrize("generation", [0, 1])
+@pytest.mark.parametrize("inserted", ["nothing", "a part", "all"])
+def test_a_broken_off_append_is_finished(spark, feed_parts, ledger_table, tmp_path, monkeypatch, inserted, generation):
     folder, _ = feed_parts
-    store, feed = str(tmp_path / "events"), spark.read.parquet(str(folder))
-    found = []
-    for _ in range(2):
-        events = live.new_events(feed, 0, store)
-        found.append(events.count())
-        live.store_events(events.select("event_id", "sent_at", "sent_day"), 0, store)
-    assert found == [distinct_feed(spark, folder).count()] * 2
-    assert spark.read.parquet(store).count() == found[0]
-    assert live.new_events(feed, 1, store).count() == 0
+    before = spark.table(ledger_table).count()
+
+    def run(generation):
+        feed = live.read_feed(spark, str(folder))
+        ledger_feed.start_feed_to_ledger(spark, feed, ledger_table, str(tmp_path / "state"), generation).awaitTermination()
+
+    def broken(events, name, first, number=ledger_feed.number_rows):
+        numbered = lambda start: number(events, "id", ["task"], start)
+        if inserted != "nothing":
+            some = numbered(first) if inserted == "all" else numbered(first).where("id % 3 = 0")
+            some.select(*spark.table(ledger_table).columns).write.insertInto(ledger_table)
+        raise RuntimeError("the application was lost")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(ledger_feed, "number_rows", lambda events, name, blocks, first: broken(events, name, first))
+        with pytest.raises(StreamingQueryException):
+            run(0)
+    run(generation)
+    spark.catalog.refreshTable(ledger_table)
+    table = spark.table(ledger_table)
+    assert table.count() == table.select("id").distinct().count() == before + distinct_feed(spark, folder).count()
+
+
+def test_few_ranges_hold_all_earlier_batches():
+    for number in range(1500):
+        ranges = events.ranges_before(number)
+        assert [b for first, last in ranges for b in range(first, last + 1)] == list(range(number))
+        assert len(ranges) <= 7 * 4
+
+
+def test_events_of_many_batches_are_known(spark, tmp_path):
+    store, seen = str(tmp_path / "events"), set()
+    for number in range(19):
+        ids = [number, number + 1, number + 1, number // 2]
+        batch = spark.createDataFrame([(i, dt.datetime(2024, 1, 1 + i)) for i in ids], "event_id long, sent_at timestamp").coalesce(1)
+        for _ in range(2):  # running a batch again changes nothing
+            got = {r.event_id for r in events.new_events(batch, number, store).collect()}
+            assert got == set(ids) - seen
+        seen |= got
+    assert {p.name for p in (tmp_path / "events").iterdir()} >= {"0-7", "8-15", "18-18"}
 
 
 def test_a_replaced_feed_is_counted_anew(spark, feed_parts):
@@ -137,7 +183,7 @@ def test_another_application_resumes(spark, feed_parts, tmp_path):
         assert f"stops {count} {count}" in out
         pq.write_table(parts[0], folder / "a-late.parquet")
     # Two files in the first run and one in the second, each run with one batch that continues the numbering.
-    results = checkpoints.glob("live/live-metrics-*/0/result/batch_id=*")
+    results = checkpoints.glob("feeds/live-metrics-*/0/result/batch_id=*")
     assert sorted(p.name for p in results) == ["batch_id=0", "batch_id=1"]
 
 
