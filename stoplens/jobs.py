@@ -146,6 +146,26 @@ def publish_dashboard(spark: SparkSession, tables_dir: str, target: str | None =
     return dashboard.publish_dashboard(spark, read_ledger(spark, tables_dir), target or runtime.fresh_dir(spark, "published"))
 
 
+def update_dashboard(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
+    """Append the feed to the dashboard's ledger month by month; the metrics after each month's update.
+
+    Every update reads its own stops only, and brings both charts' data and all twenty
+    reports up to date under the folder `state`. Months are those of `sent_at` in UTC.
+    """
+    state = state or runtime.fresh_dir(spark, "dashboard-updates")
+    feed = read_table(spark, tables_dir, STOP_FEED)
+    month = F.trunc(F.date_add(F.lit("1970-01-01").cast("date"), F.expr("int(unix_seconds(sent_at) div 86400)")), "month")
+    total = dashboard.update_dashboard(spark, read_ledger(spark, tables_dir), state, 0).first().total_stops
+    updates = []
+    for number, (first_day,) in enumerate(sorted(feed.select(month).distinct().collect()), start=1):
+        new_stops = feed.where(month == F.lit(first_day)).dropDuplicates(["event_id"])
+        now = dashboard.update_dashboard(spark, new_stops, state, number).first()
+        updates.append((first_day, now.total_stops - total, *now))
+        total = now.total_stops
+    counts = ["new_stops", "total_stops", "total_arrests", "total_warnings", "drug_related_stops", "total_searches"]
+    return spark.createDataFrame(updates, ", ".join(["update_month date", *(f"{c} long" for c in counts)]))
+
+
 def violation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stops per violation."""
     return metrics.violation_counts(read_ledger(spark, tables_dir))

@@ -14,6 +14,7 @@ then reads only that small result.
 from __future__ import annotations
 
 import time
+import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -69,17 +70,28 @@ def grouped_measures(stops: DataFrame, specs: dict[str, GroupedReport]) -> tuple
     return grouped, dims
 
 
-def dashboard_outputs(stops: DataFrame, snapshot_path: str | None = None) -> dict[str, DataFrame]:
+def _added(groups: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Two tables of grouped measures as one; every measure is a sum."""
+    measures = {m for spec in dashboard_specs().values() for m in spec.measures}
+    keys = [c for c in groups.columns if c not in measures]
+    sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in groups.schema if f.name in measures]
+    return groups.unionByName(earlier).groupBy(*keys).agg(*sums).select(*groups.columns)
+
+
+def dashboard_outputs(stops: DataFrame, snapshot_path: str | None = None, earlier_path: str | None = None) -> dict[str, DataFrame]:
     """Every dashboard output finished from one materialised grouping-sets aggregate of `stops`.
 
     With `snapshot_path` the aggregate is written there as a Parquet table
     partitioned by grouping, so each output reads only its own grouping's
     folder; otherwise it is checkpointed to the session's checkpoint folder
     (`spark.checkpoint.dir`). Either way the lineage back to the ledger is cut
-    and the ledger is scanned once.
+    and the ledger is scanned once. The aggregate at `earlier_path`, of other stops, is
+    added, so that those stops need not be read again.
     """
     specs = dashboard_specs()
     grouped, dims = grouped_measures(stops, specs)
+    if earlier_path is not None:
+        grouped = _added(grouped, stops.sparkSession.read.schema(grouped.schema).parquet(earlier_path))
     if snapshot_path is None:
         snapshot = grouped.checkpoint(eager=True)
     else:
@@ -92,24 +104,51 @@ def dashboard_outputs(stops: DataFrame, snapshot_path: str | None = None) -> dic
     return outputs
 
 
-def dashboard_refresh(spark: SparkSession, stops: DataFrame, publish_path: str, parallelism: int = 4) -> DataFrame:
+def dashboard_refresh(
+    spark: SparkSession, stops: DataFrame, publish_path: str, parallelism: int = 4, earlier_path: str | None = None
+) -> DataFrame:
     """Publish the chart data and the twenty reports under `publish_path`, and return the metrics.
 
     `publish_path` must be new. Each output is written to `<publish_path>/<name>`;
-    the metrics row is published as `dashboard_metrics`, and the grouped counts they
+    the metrics row is published last as `dashboard_metrics`, and the grouped counts they
     were all finished from as `_groups`. Outputs are written by `parallelism`
-    concurrent Spark jobs.
+    concurrent Spark jobs. With `earlier_path`, an earlier publication, `stops` are
+    those appended since, and the results cover both.
     """
-    outputs = dashboard_outputs(stops, f"{publish_path}/_groups")
+    outputs = dashboard_outputs(stops, f"{publish_path}/_groups", earlier_path and f"{earlier_path}/_groups")
 
     def publish(name: str) -> None:
         outputs[name].write.parquet(f"{publish_path}/{name}")
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        list(pool.map(publish, [*PUBLISHED, "dashboard_metrics"]))
+        list(pool.map(publish, PUBLISHED))
+    publish("dashboard_metrics")
     return spark.read.parquet(f"{publish_path}/dashboard_metrics")
 
 
+def updated_dashboard(spark: SparkSession, state_path: str, number: int) -> str | None:
+    """Where update `number` published its results, if it is complete."""
+    finished = min(finished_folders(spark, f"{state_path}/{number}/*/dashboard_metrics"), default=None)
+    return finished and finished.rpartition("/")[0]
+
+
+def update_dashboard(spark: SparkSession, new_stops: DataFrame, state_path: str, number: int) -> DataFrame:
+    """Bring the dashboard kept under `state_path` up to date with `new_stops` alone, and return the metrics.
+
+    Updates are numbered from 0, the first of which has the whole ledger. Earlier
+    stops are not read, as each update adds to the stored counts of the one before. An
+    update that was broken off or is repeated counts its stops once.
+    `updated_dashboard` gives the folder with the reports and chart data.
+    """
+    published = updated_dashboard(spark, state_path, number)
+    if published:
+        return spark.read.parquet(f"{published}/dashboard_metrics")
+    earlier = updated_dashboard(spark, state_path, number - 1) if number else None
+    if number and earlier is None:
+        raise ValueError(f"update {number - 1} of the dashboard under {state_path} is missing")
+    return dashboard_refresh(spark, new_stops, f"{state_path}/{number}/{uuid.uuid4().hex}", earlier_path=earlier)
+
+
 def publish_dashboard(spark: SparkSession, stops: DataFrame, target: str) -> DataFrame:
     """Publish all 23 dashboard results under `target` and list them: `output_name`, `output_rows`, `location`.
 

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import pytest
+from pyspark.sql import DataFrame
 
-from stoplens.plans import metrics, reports
-from stoplens.plans.dashboard import PUBLISHED, dashboard_outputs, dashboard_refresh, publish_dashboard
+from stoplens.plans import dashboard, metrics, reports
+from stoplens.plans.dashboard import (
+    PUBLISHED, dashboard_outputs, dashboard_refresh, publish_dashboard, update_dashboard, updated_dashboard,
+)
 from stoplens.schema import LEDGER_SCHEMA
 from stoplens.sources.tables import read_ledger
 
@@ -54,3 +59,29 @@ def test_publishing_again_replaces_the_list(spark, data_root, tmp_path):
         want = [tuple(r) for r in STANDALONE[entry.output_name](stops).collect()]
         assert entry.location.startswith(target) and entry.output_rows == len(want)
         assert sorted(map(str, want)) == sorted(str(tuple(r)) for r in spark.read.parquet(entry.location).collect())
+
+
+def test_updates_from_new_stops_alone_equal_full_refreshes(spark, data_root, tmp_path):
+    stops = read_ledger(spark, f"{data_root}/odd")
+    state = str(tmp_path / "state")
+    parts = [stops.where("id % 3 > 0"), stops.where("id % 3 = 0"), stops.limit(0)]
+    for number in range(len(parts)):
+        present = reduce(DataFrame.unionAll, parts[: number + 1])
+        for again in range(2):  # a repeated update, whatever stops it is given, counts nothing twice
+            got = update_dashboard(spark, parts[number] if not again else stops, state, number)
+            assert [tuple(r) for r in got.collect()] == [tuple(r) for r in metrics.dashboard_metrics(present).collect()]
+        for name in PUBLISHED:
+            back = spark.read.parquet(f"{updated_dashboard(spark, state, number)}/{name}")
+            assert sorted(map(str, back.collect())) == sorted(map(str, STANDALONE[name](present).collect())), (number, name)
+    with pytest.raises(ValueError, match="update 8"):
+        update_dashboard(spark, stops, state, 9)
+
+
+def test_a_broken_off_update_is_repeated(spark, data_root, tmp_path, monkeypatch):
+    stops, state = read_ledger(spark, f"{data_root}/odd"), str(tmp_path / "state")
+    update_dashboard(spark, stops, state, 0)
+    with monkeypatch.context() as patch:
+        patch.setattr(dashboard, "PUBLISHED", ["gender_counts", "no such report"])
+        with pytest.raises(KeyError):
+            update_dashboard(spark, stops, state, 1)
+    assert update_dashboard(spark, stops, state, 1).first().total_stops == 2 * stops.count()
