@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stoplens import runtime
-from stoplens.plans import breakdowns, consolidation, dashboard, ingest, metrics, prediction, reports
+from stoplens.plans import breakdowns, consolidation, dashboard, ingest, metrics, prediction, reports, vehicles
 from stoplens.operators import profiling
 from stoplens.schema import LEDGER_COLUMNS, LEDGER_TABLE
 from stoplens.sources import catalog, jdbc
@@ -447,6 +447,23 @@ def repeat_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return breakdowns.repeat_vehicles(read_ledger(spark, tables_dir))
 
 
+def vehicle_stop_lookup(spark: SparkSession, tables_dir: str, plates: str | None = None) -> DataFrame:
+    """Every ledger stop of the vehicles in `plates`, a comma-separated list; by default of all requests' vehicles.
+
+    The ledger is stored by plate at the first lookup and again when it has been
+    replaced, so that other lookups read the stops of few vehicles only.
+    """
+    source = table_path(tables_dir, LEDGER)
+    state = f"{runtime.lasting_dir(spark)}/by-plate/{hashlib.sha1(source.encode()).hexdigest()[:16]}"
+    path = f"{state}/{live.feed_generation(spark, source, f'{state}/files')}"
+    vehicles.keep_stops_by_plate(read_ledger(spark, tables_dir), path)
+    if plates is None:
+        wanted = read_requests(spark, tables_dir).select("vehicle_number")
+    else:
+        wanted = spark.createDataFrame([(plate,) for plate in plates.split(",")], "vehicle_number string")
+    return vehicles.stops_of_vehicles(spark, path, wanted)
+
+
 def repeat_vehicle_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How outcomes of later stops of repeatedly stopped plates differ from their first stops."""
     return breakdowns.repeat_vehicle_outcomes(read_ledger(spark, tables_dir))
@@ -582,6 +599,6 @@ def live_vehicle_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     ledger_generation = live.feed_generation(spark, table_path(tables_dir, LEDGER), f"{state}/ledger-files")
     state = f"{state}/{generation}-{ledger_generation}"
     vehicle_lookup.start_vehicle_lookup(
-        spark, live.read_feed(spark, feed_path), read_ledger(spark, tables_dir), state, runtime.fresh_dir(spark, "vehicle-records")
+        spark, live.read_feed(spark, feed_path), read_ledger(spark, tables_dir), state, f"{state}/records"
     ).awaitTermination()
     return vehicle_lookup.read_lookups(spark, state)

@@ -4,8 +4,8 @@ The cleaner never drops, merges or reorders rows. Its steps, in order:
 
 1. read the required raw columns by name (extra columns are ignored);
 2. turn every missing-value token into NULL;
-3. gather column statistics in a single aggregation (or observed during another
-   pass): which columns are entirely empty, and the exact median readable age;
+3. gather column statistics (in a pass of their own or observed during another):
+   which columns are entirely empty, and the exact median readable age;
 4. replace entirely empty columns by NULL (required ones are restored, not dropped);
 5. parse dates, clock times, ages and flags; fill the defaults; combine the
    timestamp; give plate-less stops a `VEH<row>` plate; number the rows.
@@ -31,6 +31,7 @@ from stoplens.functions import (
     present_or_null,
     truncated_int,
 )
+from stoplens.operators.measures import exact_median
 from stoplens.schema import (
     FALLBACK_PLATE_PREFIX,
     FILL_DEFAULTS,
@@ -69,23 +70,22 @@ def normalize_missing(raw: DataFrame, cols: list[str] | None = None) -> DataFram
 def _stat_aggregates(cols: list[str]) -> list[Column]:
     return [
         F.count(F.lit(1)).alias("_rows"),
-        F.median(decimal_value("driver_age")).alias("_median_age"),
         *[F.count(c).alias(c) for c in cols],
     ]
 
 
-def _stats_from(row, cols: list[str]) -> RawStats:
-    return RawStats(rows=row["_rows"], present_counts={c: row[c] for c in cols}, median_age=row["_median_age"])
+def _stats_from(row, cols: list[str], normalized: DataFrame) -> RawStats:
+    median = exact_median(normalized, decimal_value("driver_age"), 0, 200)
+    return RawStats(rows=row["_rows"], present_counts={c: row[c] for c in cols}, median_age=median)
 
 
 def collect_raw_stats(normalized: DataFrame, cols: list[str] | None = None) -> RawStats:
-    """Present-value counts per column and the exact median readable age, in one aggregation.
+    """Present-value counts per column and the exact median readable age.
 
-    The median keeps a count per distinct age value, so the state is bounded by
-    the age domain; only one small row comes back to the driver.
+    The median takes a pass of its own, over the ages alone.
     """
     cols = RAW_REQUIRED_COLUMNS if cols is None else cols
-    return _stats_from(normalized.agg(*_stat_aggregates(cols)).first(), cols)
+    return _stats_from(normalized.agg(*_stat_aggregates(cols)).first(), cols, normalized)
 
 
 def observe_raw_stats(normalized: DataFrame, cols: list[str] | None = None) -> tuple[DataFrame, Callable[[], RawStats]]:
@@ -99,7 +99,7 @@ def observe_raw_stats(normalized: DataFrame, cols: list[str] | None = None) -> t
     cols = RAW_REQUIRED_COLUMNS if cols is None else cols
     observation = Observation("raw_stop_log_stats")
     observed = normalized.observe(observation, *_stat_aggregates(cols))
-    return observed, lambda: _stats_from(observation.get, cols)
+    return observed, lambda: _stats_from(observation.get, cols, normalized)
 
 
 def drop_empty_columns(normalized: DataFrame, stats: RawStats, restore: list[str] | None = None) -> DataFrame:

@@ -125,9 +125,53 @@ def most_frequent(df: DataFrame, keys: Sequence[str], value: str, value_name: st
     return picked.select(*cols)
 
 
-def smallest_mode(value: str) -> Column:
-    """Most frequent non-null value in a group, ties to the smallest; NULL when all are NULL.
+def most_frequent_of_each(df: DataFrame, keys: Sequence[str], values: dict[str, str], total_name: str) -> DataFrame:
+    """Per group, its rows and the most frequent non-null value of several columns, chosen independently.
 
-    An aggregate with a per-group map of value counts, merged across tasks.
+    `values` maps each column to the name of its result; ties go to the smallest value,
+    and it is NULL where all are. Rows are counted per (group, value) of every column in
+    one pass, so no task holds all values of a group.
     """
-    return F.mode(F.col(value), True)
+    columns = list(values)
+    counts = df.groupingSets([[*keys, c] for c in columns], *keys, *columns).agg(
+        F.count(F.lit(1)).alias("_n"), *(F.grouping(c).alias(f"_without_{c}") for c in columns)
+    )
+
+    def best(column: str) -> Column:
+        counted = (F.col(f"_without_{column}") == 0) & F.col(column).isNotNull()
+        return F.min(F.when(counted, F.struct((-F.col("_n")).alias("n"), F.col(column).alias("value"))))["value"]
+
+    total = F.sum(F.when(F.col(f"_without_{columns[0]}") == 0, F.col("_n")))
+    return counts.groupBy(*keys).agg(total.alias(total_name), *(best(c).alias(name) for c, name in values.items()))
+
+
+def exact_median(df: DataFrame, value: Column, low: float, high: float, ranges: int = 1000) -> float | None:
+    """The median of the non-null numbers in `value`, the mean of the middle two for an even count.
+
+    Numbers are counted per range between `low` and `high`, where most are expected, and
+    then again within the range that has the middle, until only one number is left. Only
+    these counts are gathered, however many different numbers there are.
+    """
+    numbers = df.select(value.cast("double").alias("number")).where("number IS NOT NULL")
+    inside, before, total = numbers, 0, None
+    while True:
+        within = F.greatest(F.least("number", F.lit(high)), F.lit(low)) - F.lit(low)
+        parts = (
+            inside.groupBy(F.floor(within * F.lit(ranges / (high - low))).alias("part"))
+            .agg(F.count(F.lit(1)).alias("n"), F.min("number").alias("low"), F.max("number").alias("high")).orderBy("part").collect()
+        )
+        if total is None:
+            total = sum(part.n for part in parts)
+            if not total:
+                return None
+        for middle in parts:
+            if before + middle.n > (total - 1) // 2:
+                break
+            before += middle.n
+        if middle.low == middle.high:
+            break
+        low, high = middle.low, middle.high
+        inside = numbers.where(F.col("number").between(low, high))
+    if before + middle.n > total // 2:
+        return middle.low
+    return (middle.low + numbers.where(F.col("number") > middle.low).agg(F.min("number")).first()[0]) / 2

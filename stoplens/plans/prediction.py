@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stoplens.functions import flag_phrase, spoken_date, spoken_time
-from stoplens.operators.measures import count_where, smallest_mode
+from stoplens.operators.measures import most_frequent_of_each
 from stoplens.schema import (
     FALLBACK_OUTCOME,
     FALLBACK_VIOLATION,
@@ -40,15 +40,6 @@ from stoplens.schema import (
 PROFILE_COLUMNS = PROFILE_KEYS + ["stops", "predicted_outcome", "predicted_violation"]
 
 
-def _history(stops: DataFrame) -> DataFrame:
-    """Stops aggregated per combination of the five profile columns, NULLs included."""
-    return stops.groupBy(*PROFILE_KEYS).agg(
-        F.count(F.lit(1)).alias("stops"),
-        smallest_mode("stop_outcome").alias("predicted_outcome"),
-        smallest_mode("violation").alias("predicted_violation"),
-    )
-
-
 def _complete(df: DataFrame) -> DataFrame:
     cond = None
     for k in PROFILE_KEYS:
@@ -62,7 +53,8 @@ def fit_profiles(stops: DataFrame) -> DataFrame:
     Only stops with all five profile columns present form profiles. A profile
     whose outcomes (or violations) are all NULL predicts NULL for that target.
     """
-    return _complete(_history(stops)).select(*PROFILE_COLUMNS)
+    targets = {"stop_outcome": "predicted_outcome", "violation": "predicted_violation"}
+    return most_frequent_of_each(_complete(stops), PROFILE_KEYS, targets, "stops").select(*PROFILE_COLUMNS)
 
 
 def known_durations(stops: DataFrame) -> DataFrame:
@@ -191,15 +183,15 @@ def predict_stop_outcomes(requests: DataFrame, stops: DataFrame) -> DataFrame:
 def prediction_backtest(stops: DataFrame, cutoff: str = "2024-01-01") -> DataFrame:
     """Accuracy of the predictor fitted on stops dated before `cutoff` on the stops from `cutoff` on.
 
-    Evaluated stops need all five profile columns. One row: evaluated_stops,
+    Evaluated stops need all five profile columns, and are counted before they meet the
+    profiles. One row: evaluated_stops,
     outcome_hits, violation_hits and the two unrounded accuracies (NULL when
     nothing is evaluated). A NULL actual value never counts as a hit.
     """
     day = F.to_date(F.lit(cutoff))
     profiles = fit_profiles(stops.where(F.col("stop_date") < day))
-    evaluated = _complete(stops.where(F.col("stop_date") >= day)).select(
-        *PROFILE_KEYS, F.col("stop_outcome").alias("_actual_outcome"), F.col("violation").alias("_actual_violation")
-    )
+    actual = [F.col("stop_outcome").alias("_actual_outcome"), F.col("violation").alias("_actual_violation")]
+    evaluated = _complete(stops.where(F.col("stop_date") >= day)).groupBy(*PROFILE_KEYS, *actual).agg(F.count(F.lit(1)).alias("_n"))
     prof = profiles.select(
         *PROFILE_KEYS,
         F.col("predicted_outcome").alias("_p_outcome"),
@@ -208,13 +200,18 @@ def prediction_backtest(stops: DataFrame, cutoff: str = "2024-01-01") -> DataFra
     scored = evaluated.join(prof, PROFILE_KEYS, "left").select(
         "_actual_outcome",
         "_actual_violation",
+        "_n",
         F.coalesce(F.col("_p_outcome"), F.lit(FALLBACK_OUTCOME)).alias("_outcome"),
         F.coalesce(F.col("_p_violation"), F.lit(FALLBACK_VIOLATION)).alias("_violation"),
     )
+
+    def stops_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("_n"))), F.lit(0)).cast("long")
+
     totals = scored.agg(
-        F.count(F.lit(1)).alias("evaluated_stops"),
-        count_where(F.col("_outcome") == F.col("_actual_outcome")).alias("outcome_hits"),
-        count_where(F.col("_violation") == F.col("_actual_violation")).alias("violation_hits"),
+        stops_where(F.lit(True)).alias("evaluated_stops"),
+        stops_where(F.col("_outcome") == F.col("_actual_outcome")).alias("outcome_hits"),
+        stops_where(F.col("_violation") == F.col("_actual_violation")).alias("violation_hits"),
     )
     n = F.col("evaluated_stops")
     return totals.select(

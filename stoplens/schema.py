@@ -86,6 +86,9 @@ FILL_DEFAULTS = {
 # Plate given to a stop without one: this prefix plus the 0-based source row.
 FALLBACK_PLATE_PREFIX = "VEH"
 
+# Written for a vehicle whose plate is missing or unknown.
+NO_PLATE = "NOPLATE"
+
 # Columns that describe a driver profile for outcome prediction.
 PROFILE_KEYS = [
     "driver_gender",

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stoplens.functions import is_arrest
 from stoplens.operators.measures import count_where, present
+from stoplens.sources.keyed import find_by_key, keep_by_key
 from stoplens.streaming.events import new_events
 
 LOOKUP_SCHEMA = (
@@ -50,15 +51,17 @@ def start_vehicle_lookup(
 ) -> StreamingQuery:
     """Write each distinct event of `feed` with its vehicle's record, with all state under `state_path`.
 
-    The records are taken from `ledger` once, when the query starts, and kept in the new
-    folder `records_path`. Every micro-batch writes its rows to a folder of its own and
-    replaces what a failed attempt of it left, so a restart neither loses nor repeats events.
+    The records are taken from `ledger` when there are none under `records_path` yet, and
+    kept there by plate, so that a micro-batch reads those of its own vehicles only. It
+    writes its rows to a folder of its own and replaces what a failed attempt of it left,
+    so a restart neither loses nor repeats events.
     """
-    vehicle_records(ledger).write.parquet(records_path)
-    records = spark.read.parquet(records_path)
+    taken = vehicle_records(ledger)
+    keep_by_key(taken, F.col("vehicle_number"), records_path)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         events = new_events(batch, batch_id, f"{state_path}/events")
+        records = find_by_key(batch.sparkSession, records_path, events.select("vehicle_number"), taken.schema)
         look_up(events, records).write.mode("overwrite").parquet(f"{state_path}/result/batch_id={batch_id}")
 
     writer = feed.writeStream.foreachBatch(deliver).option("checkpointLocation", f"{state_path}/checkpoint")
