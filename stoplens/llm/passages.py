@@ -1,7 +1,7 @@
 """Passages that repeat across documents, also with small changes, by chaining shared word sequences.
 
-Every word k-mer of a document is a seed, so that also passages whose unchanged runs
-are short have common seeds. Every seed is matched with its first occurrence only,
+Every word k-mer that several documents have is a seed, so that also passages whose
+unchanged runs are short have common seeds. Every seed is matched with its first occurrence only,
 which keeps the number of matches below the number of seeds however often a passage
 repeats. The matches between two documents are chained in rising order on both sides;
 a chain pays for its gaps and ends at a long one. Chains are then aligned word by word.
@@ -16,14 +16,11 @@ from difflib import SequenceMatcher
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stoplens.llm.common import lower_words, saved
-
-# Words per k-mer.
-KMER = 5
+from stoplens.llm.seeds import KMER, shared_sequences
 
 # Words a passage has at least, and the part of them that must be equal.
 MIN_WORDS, SIMILARITY = 50, 0.8
@@ -43,49 +40,6 @@ ID_BITS, BITMAP_BITS = 1 << 27, 1 << 15
 WORD = re.compile(rb"[^ \t-\r]+")
 
 
-class WordHashes(dict):
-    """XXH64 of each word, remembered within bounds."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        self[word] = value = xxhash.xxh64_intdigest(word)
-        return value
-
-
-def seeds(words: list[bytes], hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and positions of the k-mers of a document."""
-    count = len(words) - KMER + 1
-    if count < 1:
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
-    each = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    mixed = np.zeros(count, np.uint64)
-    for i in range(KMER):
-        mixed = (mixed ^ each[i : i + count]) * np.uint64(0x9E3779B97F4A7C15)
-        mixed ^= mixed >> np.uint64(29)
-    places = np.flatnonzero(np.r_[True, mixed[1:] != mixed[:-1]])  # not one word over and over
-    return mixed[places], places
-
-
-def seed_table(documents: DataFrame) -> DataFrame:
-    """`seed`, `doc_id`, `place` for every k-mer of `documents`."""
-
-    def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
-        for batch in batches:
-            found = [seeds(lower_words((text or "").encode("utf-8", "replace")), hashes) for text in batch["text"]]
-            yield pd.DataFrame(
-                {
-                    "seed": np.concatenate([f[0] for f in found] or [np.empty(0, np.uint64)]).view(np.int64),
-                    "doc_id": np.repeat(batch["doc_id"].to_numpy(np.int64), [len(f[0]) for f in found]),
-                    "place": np.concatenate([f[1] for f in found] or [np.empty(0, np.int64)]),
-                }
-            )
-
-    source = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).filter("doc_id IS NOT NULL")
-    return source.mapInPandas(sample, "seed long, doc_id long, place int")
-
-
 def chains(matches: list[tuple[int, int]]) -> Iterator[list[tuple[int, int]]]:
     """Chains of matches (place here, place there), the best first; each match is in at most one.
 
@@ -191,7 +145,7 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     for it. Null, empty and short texts have no passages, rows without an id take no
     part, and of rows that repeat an id one is compared.
     """
-    sampled = saved(seed_table(documents), "seeds")
+    sampled = saved(shared_sequences(documents), "seeds")
     # Stored first, so that a seed with very many occurrences is split over tasks in the join.
     first = saved(
         sampled.groupBy("seed").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last"))
