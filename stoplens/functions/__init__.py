@@ -17,6 +17,7 @@ from stoplens.functions.parsing import (
 )
 from stoplens.functions.rates import duration_minutes, percentage, rounded_mean
 from stoplens.functions.text import (
+    plate_key,
     contains_ignore_case,
     equals_ignore_case,
     is_arrest,
@@ -28,6 +29,7 @@ from stoplens.functions.text import (
 )
 
 __all__ = [
+    "plate_key",
     "age_group",
     "combine_timestamp",
     "contains_ignore_case",

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stoplens.functions.common import as_column
-from stoplens.schema import MISSING_TOKENS
+from stoplens.schema import MISSING_TOKENS, NO_PLATE
 
 
 def equals_ignore_case(col: Column | str, text: str) -> Column:
@@ -53,3 +53,9 @@ def mentions_warning(outcome: Column | str = "stop_outcome") -> Column:
 def is_true(flag: Column | str) -> Column:
     """A boolean flag that is true; NULL counts as false."""
     return F.coalesce(as_column(flag), F.lit(False))
+
+
+def plate_key(plate: Column | str) -> Column:
+    """What all spellings of a plate share: no spaces and no case. NULL for the placeholder and for blank plates."""
+    key = F.lower(F.replace(as_column(plate), F.lit(" "), F.lit("")))
+    return F.when(~key.isin("", NO_PLATE.lower()), key)

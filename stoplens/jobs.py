@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stoplens import runtime
-from stoplens.plans import breakdowns, consolidation, dashboard, ingest, metrics, prediction, reports, vehicles
+from stoplens.plans import breakdowns, consolidation, dashboard, ingest, metrics, prediction, release, reports, vehicles
 from stoplens.operators import profiling
 from stoplens.schema import LEDGER_COLUMNS, LEDGER_TABLE
 from stoplens.sources import catalog, jdbc
 from stoplens.sources.tables import LEDGER, STOP_FEED, read_ledger, read_requests, read_stop_log, read_table, table_path
-from stoplens.streaming import ledger_feed, live, vehicle_lookup
+from stoplens.streaming import cloned_plates, ledger_feed, live, vehicle_lookup
 
 # Report run by the `named_report` job.
 DEFAULT_REPORT = "yearly_stops_by_country"
@@ -87,6 +87,13 @@ def consolidate_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(name)
 
 
+def anonymous_release(spark: SparkSession, tables_dir: str, k: str = "5", target: str | None = None) -> DataFrame:
+    """Write the stops that may leave the house to the new folder `target`: each shares its driver's traits with `k` - 1 others."""
+    target = target or runtime.fresh_dir(spark, "release")
+    release.anonymous_release(read_ledger(spark, tables_dir), int(k)).write.parquet(target)
+    return spark.read.parquet(target)
+
+
 def raw_missing_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing values per raw stop-log column, and which columns are entirely empty."""
     return profiling.raw_missing_profile(read_stop_log(spark, tables_dir))
@@ -590,6 +597,17 @@ def feed_to_ledger(spark: SparkSession, tables_dir: str, report: str | None = No
     return reports.run_report(ledger, report) if report else ledger.where("event_id IS NOT NULL").select("event_id", *LEDGER_COLUMNS)
 
 
+def cloned_plate_alerts(spark: SparkSession, tables_dir: str, hours: str = "6") -> DataFrame:
+    """Pairs of feed events that show one plate in two countries within `hours`, found by a streaming query.
+
+    Running it again with the same `hours` resumes from its checkpoint. A replaced feed
+    starts from nothing.
+    """
+    feed_path, state, generation = _feed_state(spark, tables_dir, f"cloned-plates-{float(hours):g}")
+    cloned_plates.start_cloned_plate_alerts(live.read_feed(spark, feed_path), f"{state}/{generation}", float(hours)).awaitTermination()
+    return cloned_plates.read_alerts(spark, f"{state}/{generation}")
+
+
 def live_vehicle_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct feed event with its vehicle's record in the ledger, looked up by a streaming query.
 

@@ -12,9 +12,11 @@ that was broken off is repeated and what it left is never read. Nothing is delet
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from stoplens.runtime import finished_folders
 
@@ -48,7 +50,7 @@ def _write(events: DataFrame, path: str, first: int, last: int) -> str:
     return folder
 
 
-def _range_folder(spark: SparkSession, path: str, first: int, last: int) -> str:
+def _range_folder(spark: SparkSession, path: str, first: int, last: int, kept: Sequence[StructField] = ()) -> str:
     """The folder of a range of batches, merged from its parts if that hasn't been done."""
     found = _finished(spark, path, first, last)
     if found:
@@ -56,19 +58,26 @@ def _range_folder(spark: SparkSession, path: str, first: int, last: int) -> str:
     if first == last:
         raise FileNotFoundError(f"the events of batch {first} are missing under {path}")
     size = (last - first + 1) // MERGED
-    parts = [_range_folder(spark, path, start, start + size - 1) for start in range(first, last + 1, size)]
-    return _write(_keys(spark, parts).repartitionByRange("sent_day", "event_id").sortWithinPartitions("sent_day"), path, first, last)
+    parts = [_range_folder(spark, path, start, start + size - 1, kept) for start in range(first, last + 1, size)]
+    return _write(_keys(spark, parts, kept).repartitionByRange("sent_day", "event_id").sortWithinPartitions("sent_day"), path, first, last)
 
 
-def _keys(spark: SparkSession, folders: list[str]) -> DataFrame:
-    return spark.read.schema("event_id long, sent_at timestamp, sent_day long").parquet(*folders)
+def _keys(spark: SparkSession, folders: list[str], kept: Sequence[StructField]) -> DataFrame:
+    keys = [StructField("event_id", LongType()), StructField("sent_at", TimestampType()), StructField("sent_day", LongType())]
+    return spark.read.schema(StructType([*keys, *kept])).parquet(*folders)
 
 
-def new_events(batch: DataFrame, number: int, path: str) -> DataFrame:
+def earlier_events(spark: SparkSession, path: str, number: int, kept: Sequence[StructField] = ()) -> DataFrame:
+    """Keys and the columns `kept` of all events stored under `path` by batches before `number`, which isn't the first."""
+    return _keys(spark, [_range_folder(spark, path, *part, kept) for part in ranges_before(number)], kept)
+
+
+def new_events(batch: DataFrame, number: int, path: str, kept: Sequence[StructField] = ()) -> DataFrame:
     """The events of `batch` that no batch before `number` had, each once, as stored under `path`.
 
     Besides its own columns an event has its `sent_day`, and `task` and `slot`, its
     place in the table. A batch that is run again gets the events of its first run.
+    Only keys and the columns `kept` remain of events in merged ranges.
     """
     spark = batch.sparkSession
     folder = _finished(spark, path, number, number)
@@ -77,7 +86,7 @@ def new_events(batch: DataFrame, number: int, path: str) -> DataFrame:
         events = dated.dropDuplicates(KEY)
         if number:
             days = [row.sent_day for row in dated.select("sent_day").distinct().collect()]
-            seen = _keys(spark, [_range_folder(spark, path, *part) for part in ranges_before(number)])
+            seen = earlier_events(spark, path, number, kept).select(*KEY, "sent_day")
             events = events.join(seen.where(F.col("sent_day").isin(days)), KEY, "left_anti")
         placed = events.select("*", F.spark_partition_id().alias("task"), F.monotonically_increasing_id().alias("slot"))
         folder = _write(placed, path, number, number)
