@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -18,6 +19,15 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps now, rather than at its next garbage collection.
+
+    For steps whose files together would take several times the input's room on disk.
+    """
+    gc.collect()
+    spark._jvm.java.lang.System.gc()
+
+
 def byte_texts(column: pa.Array | pa.ChunkedArray) -> Iterator[bytes]:
     """The UTF-8 bytes of each text, one at a time; a null text is empty."""
     for value in column.cast(pa.large_binary()):

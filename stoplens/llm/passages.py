@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stoplens.llm.common import lower_words, saved
+from stoplens.llm.common import lower_words, release_shuffles, saved
 from stoplens.llm.seeds import KMER, shared_sequences
 
 # Words a passage has at least, and the part of them that must be equal.
@@ -148,11 +148,11 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     sampled = saved(shared_sequences(documents), "seeds")
     # Stored first, so that a seed with very many occurrences is split over tasks in the join.
     first = saved(
-        sampled.groupBy("seed").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last"))
-        .filter("first.doc_id < last")
+        sampled.groupBy("seed").agg(F.min(F.struct("doc_id", "place")).alias("first"))
         .selectExpr("seed AS shared", "first.doc_id AS source_id", "first.place AS source_place"),
         "shared-seeds",
     )
+    release_shuffles(documents.sparkSession)
     matched = (
         sampled.join(first, sampled["seed"] == first["shared"]).filter("doc_id > source_id")
         .groupBy("doc_id", "source_id").agg(F.collect_list(F.struct("place", "source_place")).alias("matches"))
@@ -171,6 +171,7 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     chained = saved(
         matched.mapInPandas(chain, "doc_id long, source_id long, places array<array<int>>, source_places array<array<int>>"), "chains"
     )
+    release_shuffles(documents.sparkSession)
     wanted = chained.select("doc_id").union(chained.select("source_id")).distinct()
     likely, _ = split_by_ids(documents.select("doc_id", "text"), wanted)
     texts = likely.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))

@@ -6,6 +6,7 @@ import math
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from stoplens.llm import pitman_yor as py
 from stoplens.llm import queries
@@ -36,6 +37,13 @@ def test_probabilities_sum_to_one():
         assert abs((10**found).sum() - 1) < 1e-9
 
 
+def test_other_texts_teach_nothing(spark, small_tables):
+    documents = spark.read.parquet(f"{small_tables}/documents.parquet").filter("doc_id < 300").withColumn("training", F.expr("doc_id % 3 > 0"))
+    changed = documents.withColumn("text", F.when(F.col("training"), F.col("text")).otherwise(F.repeat(F.lit("quite another text "), 500)))
+    scores = [{r.doc_id: r.score for r in py.score_documents(d).filter("training").collect()} for d in (documents, changed)]
+    assert len(scores[0]) > 150 and scores[0] == scores[1]
+
+
 def test_odd_rows(spark):
     rows = [(1, None, True), (2, "a b", True), (2, "a b", True), (None, "a " * 9000, False), (3, "é", None)]
     df = spark.createDataFrame(rows, "doc_id long, text string, training boolean")
