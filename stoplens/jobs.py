@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stoplens import runtime
-from stoplens.plans import breakdowns, consolidation, dashboard, ingest, metrics, prediction, release, reports, vehicles
+from stoplens.plans import breakdowns, consolidation, dashboard, ingest, metrics, outcome_model, prediction, release, reports, vehicles
 from stoplens.operators import profiling
 from stoplens.schema import LEDGER_COLUMNS, LEDGER_TABLE
 from stoplens.sources import catalog, jdbc
@@ -529,6 +529,19 @@ def predict_stop_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prediction.predict_stop_outcomes(read_requests(spark, tables_dir), read_ledger(spark, tables_dir))
 
 
+def outcome_probabilities(spark: SparkSession, tables_dir: str, cutoff: str = "2024-01-01", model: str | None = None) -> DataFrame:
+    """Probability of each outcome for every stop from `cutoff` on, learned from the stops before it.
+
+    What was learned is kept in the new folder `model`, with which
+    `stoplens.plans.outcome_model.outcome_probabilities` scores further stops.
+    """
+    stops, model = read_ledger(spark, tables_dir), model or runtime.fresh_dir(spark, "outcome-model")
+    day = F.lit(cutoff).cast("date")
+    outcome_model.learn_outcomes(stops.where(F.col("stop_date") < day), model)
+    later = stops.where(F.col("stop_date") >= day).select("id", *outcome_model.TRAITS)
+    return outcome_model.outcome_probabilities(spark, model, later).select("id", F.col("outcome").alias("stop_outcome"), "probability")
+
+
 def prediction_backtest(spark: SparkSession, tables_dir: str, cutoff: str = "2024-01-01") -> DataFrame:
     """Accuracy of the predictor fitted on stops dated before `cutoff` on the stops from `cutoff` on."""
     return prediction.prediction_backtest(read_ledger(spark, tables_dir), cutoff)
