@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +19,19 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of finished steps now, rather than at its next garbage collection.
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within this block Spark deletes the shuffle files of a query when it ends, rather than at some later time.
 
-    For steps whose files together would take several times the input's room on disk.
+    For operators whose steps together would take several times the input's room on disk.
     """
-    gc.collect()
-    spark._jvm.java.lang.System.gc()
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
 
 
 def byte_texts(column: pa.Array | pa.ChunkedArray) -> Iterator[bytes]:

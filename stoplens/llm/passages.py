@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stoplens.llm.common import lower_words, release_shuffles, saved
+from stoplens.llm.common import lower_words, saved, short_lived_shuffles
 from stoplens.llm.seeds import KMER, shared_sequences
 
 # Words a passage has at least, and the part of them that must be equal.
@@ -137,14 +137,8 @@ def align(here: list[bytes], there: list[bytes], chain: list[tuple[int, int]]) -
             waiting += [chain[:split], chain[split:]]
 
 
-def repeated_passages(documents: DataFrame) -> DataFrame:
-    """Passages of `documents` (`doc_id`, `text`) that an earlier document, by id, also has.
-
-    `doc_id`, `start`, `end` (words, the end excluded), `source_id`, `source_start`,
-    `source_end` and `similarity`. The first document with a passage is not listed
-    for it. Null, empty and short texts have no passages, rows without an id take no
-    part, and of rows that repeat an id one is compared.
-    """
+def _chained_documents(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Chains of matches between two documents, and the texts of all documents that have one."""
     sampled = saved(shared_sequences(documents), "seeds")
     # Stored first, so that a seed with very many occurrences is split over tasks in the join.
     first = saved(
@@ -152,7 +146,6 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
         .selectExpr("seed AS shared", "first.doc_id AS source_id", "first.place AS source_place"),
         "shared-seeds",
     )
-    release_shuffles(documents.sparkSession)
     matched = (
         sampled.join(first, sampled["seed"] == first["shared"]).filter("doc_id > source_id")
         .groupBy("doc_id", "source_id").agg(F.collect_list(F.struct("place", "source_place")).alias("matches"))
@@ -171,11 +164,23 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     chained = saved(
         matched.mapInPandas(chain, "doc_id long, source_id long, places array<array<int>>, source_places array<array<int>>"), "chains"
     )
-    release_shuffles(documents.sparkSession)
     wanted = chained.select("doc_id").union(chained.select("source_id")).distinct()
     likely, _ = split_by_ids(documents.select("doc_id", "text"), wanted)
     texts = likely.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))
     texts = saved(texts.join(wanted, texts["id"] == wanted["doc_id"], "left_semi").dropDuplicates(["id"]), "chained-texts")
+    return chained, texts
+
+
+def repeated_passages(documents: DataFrame) -> DataFrame:
+    """Passages of `documents` (`doc_id`, `text`) that an earlier document, by id, also has.
+
+    `doc_id`, `start`, `end` (words, the end excluded), `source_id`, `source_start`,
+    `source_end` and `similarity`. The first document with a passage is not listed
+    for it. Null, empty and short texts have no passages, rows without an id take no
+    part, and of rows that repeat an id one is compared.
+    """
+    with short_lived_shuffles(documents.sparkSession):
+        chained, texts = _chained_documents(documents)
     pairs = chained.join(texts.toDF("doc_id", "text"), "doc_id").join(texts.toDF("source_id", "source_text"), "source_id")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
