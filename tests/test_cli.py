@@ -11,7 +11,7 @@ from tests.test_golden import GOLDEN_CSV
 def test_lists_every_job():
     names = _job_names()
     assert "yearly_stops_by_country" in names and "live_metrics" in names
-    assert len(names) == 86
+    assert len(names) == 91
 
 
 def test_writes_a_job_result(spark, data_root, tmp_path):
