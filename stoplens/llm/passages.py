@@ -78,8 +78,8 @@ def chains(matches: list[tuple[int, int]]) -> Iterator[list[tuple[int, int]]]:
             yield chain[::-1]
 
 
-def extend(here: list[bytes], there: list[bytes], x: int, y: int, step: int) -> tuple[int, int]:
-    """Ends of the passage that goes on from word gaps `x` and `y`, to the right (`step` 1) or left (-1).
+def extend(here: list[bytes], there: list[bytes], x: int, y: int, step: int) -> tuple[int, int, int]:
+    """Ends of the passage that goes on from word gaps `x` and `y`, to the right (`step` 1) or left (-1), and its equal words.
 
     Words may be changed, added or left out as long as `SIMILARITY` of the added part
     stays equal. For each number of differences the furthest place on every diagonal is kept.
@@ -104,7 +104,7 @@ def extend(here: list[bytes], there: list[bytes], x: int, y: int, step: int) ->
                 if at <= room and at - diagonal - turn <= room_there:
                     following[diagonal + turn] = max(at, following.get(diagonal + turn, 0))
         reach, differences = following, differences + 1
-    return x + step * found[0], y + step * found[1]
+    return x + step * found[0], y + step * found[1], max(found) - last
 
 
 def align(here: list[bytes], there: list[bytes], chain: list[tuple[int, int]]) -> Iterator[tuple[int, int, int, int, float]]:
@@ -115,12 +115,13 @@ def align(here: list[bytes], there: list[bytes], chain: list[tuple[int, int]]) -
     waiting = [chain]
     while waiting:
         chain = waiting.pop()
-        a, b = extend(here, there, *chain[0], -1)
-        c, d = extend(here, there, chain[-1][0] + KMER, chain[-1][1] + KMER, 1)
+        end = chain[-1][0] + KMER, chain[-1][1] + KMER
+        a, b, before = extend(here, there, *chain[0], -1)
+        c, d, behind = extend(here, there, *end, 1)
         if c - a < MIN_WORDS:
             continue
-        equal, x, y, worst, split = 0, a, b, 0, 0
-        for i, (m, n) in enumerate([*chain, (c, d)]):
+        equal, (x, y), worst, split = before + behind, chain[0], 0, 0
+        for i, (m, n) in enumerate([*chain, end]):
             if m < x or n < y:
                 continue  # overlaps the run before it
             if here[x:m] == there[y:n]:
@@ -181,7 +182,8 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     """
     with short_lived_shuffles(documents.sparkSession):
         chained, texts = _chained_documents(documents)
-    pairs = chained.join(texts.toDF("doc_id", "text"), "doc_id").join(texts.toDF("source_id", "source_text"), "source_id")
+    # Dealt by document last, as one source can have very many of them.
+    pairs = chained.join(texts.toDF("source_id", "source_text"), "source_id").join(texts.toDF("doc_id", "text"), "doc_id")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
