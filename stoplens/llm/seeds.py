@@ -24,15 +24,15 @@ from stoplens.llm.common import shuffle_partitions
 KMER = 5
 
 # Bytes of text hashed at a time, about.
-SLICE = 1 << 21
+SLICE = 1 << 19
 
 # Binary digits of a hash that choose its range, its place in the bitmap, and what tasks exchange.
-RANGE_BITS, MAP_BITS, SENT_BITS = 12, 29, 44
+RANGE_BITS, MAP_BITS, SENT_BITS = 10, 28, 42
 
 _BASE = 0x9E3779B97F4A7C15
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Rising powers of the hash's base and of its inverse, modulo 2^64."""
     return tuple(np.cumprod(np.r_[np.uint64(1), np.full(size, base, np.uint64)]) for base in (_BASE, pow(_BASE, -1, 2**64)))
@@ -54,7 +54,7 @@ def sequences(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     starts, ends = edges[::2], edges[1::2]
     if len(starts) < KMER:
         return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
-    powers, inverse = _powers(1 << max(SLICE, len(data)).bit_length())
+    powers, inverse = _powers(1 << len(data).bit_length())
     sums = np.r_[np.uint64(0), np.cumsum((data + np.uint64(1)) * powers[: len(data)])]
     words = _mixed((sums[ends] - sums[starts]) * inverse[starts])
     count = len(words) - KMER + 1

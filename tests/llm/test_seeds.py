@@ -29,7 +29,7 @@ def test_sequences_equal_the_plain_ones():
     assert len(set(zip(hashes.tolist(), (words for *_, words in expected)))) == len(set(hashes.tolist())) == len({e[2] for e in expected})
 
 
-@pytest.mark.parametrize("size", [1 << 21, 50])
+@pytest.mark.parametrize("size", [1 << 19, 50])
 def test_all_shared_sequences_are_kept(spark, monkeypatch, size):
     monkeypatch.setattr(seeds, "SLICE", size)
     texts = random_texts(random.Random(9)) + ["one two three four five six"] * 2 + ["only here is this short text"]
