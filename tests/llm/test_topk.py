@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from stoplens.llm import queries, topk
 
 
@@ -34,3 +36,23 @@ def test_embeddings(spark, small_tables):
     vectors = {r.vec_id: [int(256 * x // 1) for x in r.embedding] for r in rows if good(r.embedding)}
     got = {tuple(r) for r in queries.nearest_vectors(spark, small_tables).collect()}
     assert got == plain(vectors, [i for i in vectors if i % 50 == 0], 5)
+
+
+def test_several_groups_and_equal_scores(spark, monkeypatch):
+    monkeypatch.setattr(topk, "GROUP", 40)
+    rng = random.Random(3)
+    vectors = {i: [rng.randint(-2, 2) for _ in range(6)] for i in range(400)} | {400: [0] * 6, 401: [10**9] * 6, 402: [-(10**9)] * 6}
+    df = spark.createDataFrame(list(vectors.items()), "vec_id long, values array<long>")
+    got = {tuple(r) for r in topk.exact_top_k(df, "vec_id % 8 = 0 OR vec_id > 400", 5).collect()}
+    assert got == plain(vectors, [i for i in vectors if i % 8 == 0 or i > 400], 5)
+
+
+def test_only_the_best_leave_a_group():
+    rng = np.random.default_rng(4)
+    vectors, queries = rng.integers(-9, 10, (3000, 8)), rng.integers(-9, 10, (20, 8))
+    scores, full = topk._list_scores(queries, vectors), queries @ vectors.T
+    cutoffs = topk._best_scores(scores, 6)[:, -1]
+    assert (cutoffs <= np.sort(full)[:, -6]).all()
+    query, place, score = topk._reaching(scores, cutoffs, np.arange(3000), 6)
+    assert (np.bincount(query) == 6).all() and (score == full[query, place]).all()
+    assert (score.reshape(20, 6) == np.sort(full)[:, :-7:-1]).all()
