@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from stoplens.llm import quality, queries
+from stoplens.llm import passages, quality, queries
 
 
 def test_probabilities_sum_to_one():
@@ -31,3 +31,12 @@ def test_odd_rows(spark):
     got = {r.doc_id: r.keep for r in quality.judge(documents, labels).collect()}
     assert (got[1], got[2], got[3], got[4]) == (True, False, False, True)
     assert all(r.keep or r.doc_id in (2, 3) for r in quality.judge(documents, labels.limit(0)).collect())
+
+
+def test_every_trusted_document_teaches(spark, monkeypatch):
+    documents = spark.range(30_000).selectExpr("id AS doc_id", "if(id < 25000, 'abcd', 'wxyz') AS text", "'en' AS lang")
+    trusted = spark.range(25_000).toDF("doc_id")
+    for bits in (passages.ID_BITS, 1 << 14):  # the second bitmap lets many others through
+        monkeypatch.setattr(passages, "ID_BITS", bits)
+        counts = {r.gram: r["count"] for r in quality.trusted_counts(documents, trusted).collect()}
+        assert counts == {gram: 25_000 for gram in quality.codes("abcd").tolist()}
