@@ -51,3 +51,28 @@ def test_odd_rows(spark):
     assert got == [(0, 9001, 9001), (1, 1, 1), (2, 3, 3), (2, 3, 3), (3, 2, 1)]
     assert py.score_documents(df.limit(0)).count() == 0
     assert all(np.isfinite(r.score) for r in py.score_documents(df.withColumn("training", df["doc_id"] < 0)).collect())
+
+
+def test_every_word_is_a_context(spark, monkeypatch):
+    taught = [(i, f"a{i} b{i} " * 5, True) for i in range(400)]  # made-up words
+    asked = [(1000 * k + i, f"a{i} b{(i + k - 1) % 400}", False) for k in (1, 2) for i in range(400)]
+    df = spark.createDataFrame(taught + asked, "doc_id long, text string, training boolean")
+    sums = []
+    for cell_tokens in (py.SHARD_TOKENS, 400):  # one cell, then nine
+        monkeypatch.setattr(py, "SHARD_TOKENS", cell_tokens)
+        score = {r.doc_id: r.score for r in py.score_documents(df).collect()}
+        assert len(score) == 1200 and all(score[1000 + i] - score[2000 + i] > 1 for i in range(400))
+        sums.append(sum(score.values()))
+    assert abs(sums[0] - sums[1]) < 0.01 * abs(sums[0])
+
+
+def test_scores_of_a_single_text_by_hand(spark, monkeypatch):
+    monkeypatch.setattr(py, "SHARD_TOKENS", 1)  # four cells
+    rows = [(1, "a b c d", True), (2, "b a", False), (3, "a new", False)]
+    got = {r.doc_id: r.score for r in py.score_documents(spark.createDataFrame(rows, "doc_id long, text string, training boolean")).collect()}
+    # Five tokens, each once and after another word, so that every customer has a table of its own.
+    base = (5 + 0.8 * 5) / 6
+    word, new = (1 - 0.8 + base) / (5 + 5), base / (5 + 5)
+    seen, other, other_new = (1 - 0.8 + 5.8 * word) / 6, 5.8 * word / 6, 5.8 * new / 6
+    for i, expected in {1: [seen] * 5, 2: [other] * 3, 3: [seen, other_new, word]}.items():
+        assert abs(got[i] - sum(map(math.log10, expected))) < 1e-5
