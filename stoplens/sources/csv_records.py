@@ -129,4 +129,6 @@ def read_csv_records(spark: SparkSession, files: Sequence[str], header: Sequence
     )
     text = F.array_join(F.transform("parts", lambda part: part["record"].cast("string")), "\n")
     crossing = joined.where("slot >= 0").withColumn("record", text).withColumn("parsed", parsed).select(*values, *place)
-    return stored.where("starts IS NULL").select(*columns, *place).unionByName(crossing)
+    # Joined once and added to the whole records, so that readers of the table only scan it.
+    crossing.write.mode("append").parquet(copy)
+    return spark.read.schema(stored.schema).parquet(copy).where("starts IS NULL").select(*columns, *place)

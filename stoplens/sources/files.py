@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stoplens.runtime import fresh_dir
 from stoplens.schema import RAW_REQUIRED_COLUMNS
 from stoplens.sources.csv_records import read_csv_records
 
@@ -65,10 +66,14 @@ def number_rows(stored: DataFrame, name: str = "source_row", blocks: Sequence[st
     Blocks follow each other in the order of the columns `blocks`; within one, `slot`
     counts up without gaps. Only the number of rows of each block is gathered. `stored`
     must be read from a written table: slots may change whenever they are computed anew.
+    The blocks' offsets are stored when this is called. Spark then knows their size, and
+    while they are few it joins them without shuffling the rows.
     """
+    spark = stored.sparkSession
     sizes = stored.groupBy(*blocks).agg(F.count(F.lit(1)).alias("_rows"), F.min("slot").alias("_first"))
     before = Window.orderBy(*blocks).rowsBetween(Window.unboundedPreceding, -1)
     offset = F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first") + F.lit(first)
-    offsets = sizes.select(*blocks, offset.alias("_offset"))
-    numbered = stored.join(offsets, list(blocks))
+    copy = fresh_dir(spark, "row-offsets")
+    sizes.select(*blocks, offset.alias("_offset")).write.parquet(copy)
+    numbered = stored.join(spark.read.parquet(copy), list(blocks))
     return numbered.withColumn(name, F.col("slot") + F.col("_offset")).drop(*blocks, "slot", "_offset")

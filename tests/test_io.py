@@ -70,6 +70,26 @@ def test_one_file_is_read_by_many_tasks(spark, tmp_path, line_end):
     assert sorted(got) == [(i, str(i), record[2] or None) for i, record in enumerate(records)]
 
 
+def test_numbering_scans_the_stored_records(spark, tmp_path):
+    # Made-up records: two that are equal, one without any value, and one over several lines, which crosses blocks.
+    folder, long = tmp_path / "log", "two\n" * 2000
+    folder.mkdir()
+    records = [("a", "b"), ("a", "b"), (None, None), ("", long), ("z", None)]
+    (folder / "1.csv").write_text(f'violation,note\na,b\na,b\n,\n"","{long}"\nz,\n')
+    (folder / "2.csv").write_text("violation,note\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        numbered = number_rows(read_stop_csv(spark, str(folder), columns=["violation", "note"]))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 2  # the records and the blocks' offsets
+    assert "SortMergeJoin" not in plan and "Window" not in plan and "Aggregate" not in plan
+    got = sorted(tuple(r) for r in numbered.select("source_row", "violation", "note").collect())
+    assert got == [(i, violation or None, note) for i, (violation, note) in enumerate(records)]
+
+
 def test_csv_values_belong_to_their_own_files_columns(spark, tmp_path):
     folder = tmp_path / "mixed"
     folder.mkdir()
