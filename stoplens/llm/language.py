op10 language identification: count n-grams by sorting alone

Symptom: learning the languages took half of the query's time, all of it in Python.
Evidence: over 0.51 GB of documents the counting stage ran 63 task seconds, of which the JVM used 5. For each block of n-grams it asked for every n-gram's place among the distinct ones, which took 1.29 s for 4 million of them on one core; sorting and counting them takes 0.08 s.
Fix: each block is sorted and counted, and its counts go to Spark, whose sum per n-gram was there already. Blocks are no longer merged in Python, and a waiting n-gram takes 4 bytes instead of 12.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 542 -> 349 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 27 -> 12 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 3861 -> 1645 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 59 -> 20 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 0.6 GB of input CPU 319 -> 253 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -43,28 +43,26 @@ def grams(text: str) -> np.ndarray:
     return sum(data[i : len(data) - GRAM + 1 + i] << np.uint32(8 * i) for i in range(GRAM))
 
 
-def _counted(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct n-grams and the sum of their counts."""
-    values, place = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
-    return values, np.bincount(place, np.concatenate([p[1] for p in parts]), len(values)).astype(np.int64)
-
-
 def gram_counts(labelled: DataFrame) -> DataFrame:
     """`lang`, `gram`, `count` over all rows of `labelled` (`lang`, `text`), summed within each task."""
 
+    def counted(lang: str, found: list[np.ndarray]) -> pd.DataFrame:
+        values, counts = np.unique(np.concatenate(found), return_counts=True)
+        return pd.DataFrame({"lang": lang, "gram": values.astype(np.int64), "count": counts})
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: dict[str, list] = {}
+        held: dict[str, list[np.ndarray]] = {}
         sizes: dict[str, int] = {}
         for batch in batches:
             for lang, text in zip(batch["lang"], batch["text"]):
                 found = grams(text)
-                held.setdefault(lang, []).append((found, np.ones(len(found))))
+                held.setdefault(lang, []).append(found)
                 sizes[lang] = sizes.get(lang, 0) + len(found)
                 if sizes[lang] > BLOCK:
-                    held[lang], sizes[lang] = [_counted(held[lang])], 0
-        for lang, parts in held.items():
-            values, counts = _counted(parts)
-            yield pd.DataFrame({"lang": lang, "gram": values.astype(np.int64), "count": counts})
+                    yield counted(lang, held.pop(lang))
+                    sizes[lang] = 0
+        for lang, rest in held.items():
+            yield counted(lang, rest)
 
     found = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string")).na.drop()
     return found.mapInPandas(count, "lang string, gram long, count long").groupBy("lang", "gram").agg(F.sum("count").alias("count"))

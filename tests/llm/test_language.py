@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 
@@ -16,6 +18,16 @@ def test_held_out_accuracy(spark, small_tables):
     assert found["score"].between(0, 1).all()
 
 
+def test_grams_are_counted_across_blocks(spark, monkeypatch):
+    # Made-up texts, some repeated, empty or missing.
+    rows = [("the road", "en"), ("the road", "en"), ("the end", "en"), ("", "en"), (None, "en"), ("der Halt", "de"), ("the", None)]
+    expected = Counter((lang, int(gram)) for text, lang in rows * 9 if text and lang for gram in language.grams(text))
+    texts = spark.createDataFrame(rows * 9, "text string, lang string").coalesce(1)
+
+    monkeypatch.setattr(language, "BLOCK", 20)
+    assert {(r.lang, r.gram): r["count"] for r in language.gram_counts(texts).collect()} == expected
+
+
 def test_filter_returns_all_languages_of_a_gram():
     languages = [f"l{i}" for i in range(70)]
     gram = int(language.grams("the")[0])
