op10 language identification: look n-grams up in narrower masks

Symptom: predicting languages spent most of its time looking n-grams up in the filter.
Evidence: over 0.51 GB of documents the prediction stage ran 60 task seconds. Each n-gram read three masks of 64 bits from a table of 16 MB, though there were four languages.
Fix: masks are 8, 16, 32 or 64 bits wide, as the number of languages needs, and n-grams are widened once instead of once per lookup.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 542 -> 349 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 27 -> 12 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 3861 -> 1645 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 59 -> 20 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 0.6 GB of input CPU 319 -> 253 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -70,13 +70,17 @@ def gram_counts(labelled: DataFrame) -> DataFrame:
 
 def _slots(values: np.ndarray) -> Iterator[np.ndarray]:
     shift = np.uint64(64 - (SLOTS.bit_length() - 1))
+    keys = values.astype(np.uint64) + np.uint64(1)
     for multiplier in MULTIPLIERS:
-        yield (values.astype(np.uint64) + np.uint64(1)) * np.uint64(multiplier) >> shift
+        yield (keys * np.uint64(multiplier) >> shift).astype(np.intp)
 
 
 @dataclass
 class LanguageFilter:
-    """The filter: `masks[p, slot]` has the bits of languages 64 p to 64 p + 63; the most common language is first."""
+    """The filter: `masks[p, slot]` has the bits of languages 64 p to 64 p + 63; the most common language is first.
+
+    With few languages masks are shorter than 64 bits, so that the processor's cache holds more of them.
+    """
 
     languages: list[str]
     masks: np.ndarray
@@ -85,10 +89,11 @@ class LanguageFilter:
     @classmethod
     def build(cls, languages: list[str], found: pd.DataFrame) -> LanguageFilter:
         """From the n-grams of each language; `found` has `lang` and `gram`."""
-        masks = np.zeros((-(-len(languages) // 64) or 1, SLOTS), np.uint64)
+        width = np.min_scalar_type((1 << min(len(languages), 64)) - 1)
+        masks = np.zeros((-(-len(languages) // 64) or 1, SLOTS), width)
         chance = np.zeros(len(languages))
         for number, lang in enumerate(languages):
-            bit = np.uint64(1 << number % 64)
+            bit = width.type(1 << number % 64)
             for slots in _slots(found.loc[found["lang"] == lang, "gram"].to_numpy()):
                 masks[number // 64, slots] |= bit
             chance[number] = np.mean((masks[number // 64] & bit) > 0) ** len(MULTIPLIERS)
@@ -101,11 +106,11 @@ class LanguageFilter:
         if not len(values):
             return shares
         first, *others = _slots(values)
-        masks = self.masks[:, first]
+        masks = self.masks.take(first, axis=1)
         for slots in others:
-            masks &= self.masks[:, slots]
+            masks &= self.masks.take(slots, axis=1)
         for number in range(len(shares)):
-            hits = np.count_nonzero(masks[number // 64] & np.uint64(1 << number % 64)) / len(values)
+            hits = np.count_nonzero(masks[number // 64] & masks.dtype.type(1 << number % 64)) / len(values)
             shares[number] = max(0.0, hits - self.chance[number]) / (1 - self.chance[number])
         return shares
 

@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from stoplens.llm import language, queries
 
@@ -35,6 +36,15 @@ def test_filter_returns_all_languages_of_a_gram():
     assert np.flatnonzero(model.shares("the")).tolist() == [1, 69]
 
 
+@pytest.mark.parametrize("count, size", [(0, 1), (1, 1), (8, 1), (9, 2), (33, 8), (64, 8), (65, 8)])
+def test_masks_are_as_wide_as_the_languages_need(count, size):
+    languages = [f"l{i}" for i in range(count)]
+    gram = int(language.grams("the")[0])
+    model = language.LanguageFilter.build(languages, pd.DataFrame({"lang": languages, "gram": gram}))
+    assert model.masks.itemsize == size
+    assert model.shares("the") == pytest.approx([0.5] * count, abs=0.001)  # one of its two n-grams
+
+
 def test_odd_texts_and_labels(spark):
     rows = [(1, "the road and the stop", "en"), (2, "die Straße und der Halt", "de"), (3, None, "en"), (4, "the", None)]
     model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
