anonymous_release: join small lookup tables without shuffling the stops

Symptom: the release shuffled about fourteen times as much as it read.
Evidence: over 0.04 GB of ledger (1,700,000 stops) it shuffled 566 MB in 24 exchanges, 4 of them for sort-merge joins. Spark took the spellings, groups and common texts for large, as it only had estimates of their size, and shuffled all stops before it saw that they were small.
Fix: these tables are stored before they are joined, spellings apart for each column, so Spark plans with their real size: small ones go to all tasks, large ones are still joined by a shuffle. The consolidated stops are stored as Parquet, and both texts are counted in one pass.
Effect: at 1 GB of input CPU 684 -> 572 s, shuffle 4.19 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.69 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 608 -> 608 MB; at 6 GB of input CPU 3580 -> 2226 s, shuffle 34.04 -> 9.28 GB, spill 1.55 -> 0.00 GB, read 3.16 -> 4.15 GB, longest task 95 -> 26 s, peak JVM execution memory of a task 1779 -> 1074 MB; with hot keys, at 1 GB of input CPU 694 -> 587 s, shuffle 4.13 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.67 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 608 -> 608 MB.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stoplens.runtime import fresh_dir, path_exists
 from stoplens.schema import LEDGER_COLUMNS, STOP_COLUMNS
 
 # Text columns whose spelling variants are unified.
@@ -43,15 +44,21 @@ def consolidate_ledger(stops: DataFrame) -> DataFrame:
     """One row per stop with unified spellings: the smallest `id`, the stop columns and `times_recorded`.
 
     `M` and `F` count as spellings of `male` and `female`. Rows are one stop when all
-    columns but `id` are equal, NULLs included. The replacements are checkpointed, as
-    each text column looks them up.
+    columns but `id` are equal, NULLs included. The replacements are stored apart for each
+    text column. Spark then knows their size, and shuffles the stops to look them up only
+    in a column that has many. Columns without any are left as they are.
     """
     gender = F.lower(F.trim("driver_gender"))
     named = F.when(gender == "m", "male").when(gender == "f", "female").otherwise(F.col("driver_gender"))
     stops = stops.select(*LEDGER_COLUMNS).withColumn("driver_gender", named)
-    replaced = respellings(stops).checkpoint()
+    spark = stops.sparkSession
+    replaced = fresh_dir(spark, "respellings")
+    respellings(stops).write.partitionBy("column_name").parquet(replaced)
     for name in SPELLED_COLUMNS:
-        of_column = replaced.where(F.col("column_name") == name).select(F.col("value").alias(name), "spelling")
-        stops = stops.join(of_column, name, "left").withColumn(name, F.coalesce("spelling", name)).drop("spelling")
+        of_column = f"{replaced}/column_name={name}"
+        if not path_exists(spark, of_column):
+            continue
+        spellings = spark.read.schema("value string, spelling string").parquet(of_column).withColumnRenamed("value", name)
+        stops = stops.join(spellings, name, "left").withColumn(name, F.coalesce("spelling", name)).drop("spelling")
     merged = stops.groupBy(*STOP_COLUMNS).agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("times_recorded"))
     return merged.select(*LEDGER_COLUMNS, "times_recorded")

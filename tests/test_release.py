@@ -33,6 +33,34 @@ def test_every_released_stop_has_company(spark, data_root, tables, k):
     assert Counter(map(tuple, released.collect())) == expected
 
 
+def test_small_lookup_tables_need_no_shuffle(spark, data_root):
+    stops, limit = read_ledger(spark, f"{data_root}/odd"), "spark.sql.autoBroadcastJoinThreshold"
+    previous, shuffles, results = spark.conf.get(limit), [], []
+    try:
+        for size in ("50k", "-1"):  # with -1 every join shuffles
+            spark.conf.set(limit, size)
+            for found in (consolidate_ledger(stops), anonymous_release(stops, 2)):
+                plan = found._jdf.queryExecution().executedPlan().toString()
+                shuffles.append(plan.count("Exchange hashpartitioning"))
+                results.append(Counter(map(tuple, found.collect())))
+    finally:
+        spark.conf.set(limit, previous)
+    assert shuffles[:2] == [1, 0] and min(shuffles[2:]) > 1  # merging stops takes the one shuffle
+    assert results[:2] == results[2:] and results[1].total() > 0
+
+
+def test_ledgers_without_variants_or_company(spark, data_root):
+    # Made-up stops: two that are equal but for their id, and one without any value.
+    stops = read_ledger(spark, f"{data_root}/odd")
+    nothing = dict.fromkeys(stops.columns)
+    stop = nothing | {"country_name": "France", "violation": "Speeding", "vehicle_number": "AB1"}
+    values = [stop | {"id": 1}, stop | {"id": 2}, nothing | {"id": 3}]
+    few = spark.createDataFrame([tuple(v[c] for c in stops.columns) for v in values], stops.schema)
+    assert sorted((r.id, r.times_recorded) for r in consolidate_ledger(few).collect()) == [(1, 2), (3, 1)]
+    assert anonymous_release(few, 1).count() == 2
+    assert anonymous_release(few, 2).count() == anonymous_release(few.limit(0), 1).count() == 0
+
+
 def test_alerts_across_batches_and_restarts(spark, tmp_path):
     # Made-up stops: (plate, country, hour), one file and batch each.
     stops = [
